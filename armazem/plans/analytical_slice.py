@@ -160,3 +160,14 @@ def run_read_slice_month(spark: SparkSession, source_dir: str, ano: int = 2023,
 
 def run_sales_without_receivable(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_without_receivable(read_slice(exported_slice(spark, source_dir)))
+
+
+# -- reference SQL (DuckDB) of what these jobs return ------------------------------
+
+from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W
+
+EXPORT_ANALYTICAL_SLICE_SQL = _W + "SELECT * FROM slice"
+READ_SLICE_MONTH_SQL = _W + "SELECT * FROM slice WHERE ano = 2023 AND mes = 12"
+SALES_WITHOUT_RECEIVABLE_SQL = _W + """
+SELECT ano, mes, count(*) AS sales, CAST(sum(valor_total_venda) AS DECIMAL(38,2)) AS value
+FROM slice WHERE id_dim_situacao IS NULL GROUP BY 1, 2"""

@@ -153,3 +153,45 @@ def run_late_payment_customers(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_approx_days_to_receive_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_days_to_receive_quantiles(loaded_warehouse(spark, source_dir).table("FatoContasAReceber"))
+
+
+# -- reference SQL (DuckDB) of what these jobs return ------------------------------
+
+from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W, key_date as _kd
+
+_R = f"(SELECT *, {_kd('id_dim_tempo_vencimento')} AS due, {_kd('id_dim_tempo_recebimento')} AS got FROM fato_receber)"
+
+RECEIVABLES_AGING_SQL = _W + f"""
+SELECT CASE WHEN dpd <= 0 THEN 'not_due' WHEN dpd <= 30 THEN '1-30' WHEN dpd <= 60 THEN '31-60' WHEN dpd <= 90 THEN '61-90'
+            WHEN dpd <= 180 THEN '91-180' WHEN dpd <= 365 THEN '181-365' ELSE 'over_365' END AS bucket,
+       count(*) AS receivables, sum(valor_atual) AS balance
+FROM (SELECT *, DATE '2025-01-15' - due AS dpd FROM {_R} WHERE got IS NULL) GROUP BY 1"""
+RECEIVABLES_DELINQUENCY_BY_METHOD_SQL = _W + """
+SELECT r.id_dim_forma_pagamento, f.descricao_forma_pagamento, count(*) AS receivables,
+       count(*) FILTER (WHERE s.situacao_titulo = 'atrasado') AS overdue,
+       (count(*) FILTER (WHERE s.situacao_titulo = 'atrasado'))::DOUBLE / count(*) AS overdue_share,
+       coalesce(sum(r.valor_atual) FILTER (WHERE s.situacao_titulo = 'atrasado'), 0) AS overdue_balance
+FROM fato_receber r LEFT JOIN dim_situacao s USING (id_dim_situacao) LEFT JOIN dim_forma f USING (id_dim_forma_pagamento)
+GROUP BY 1, 2"""
+DAYS_TO_RECEIVE_BY_MONTH_SQL = _W + f"""
+SELECT year(due) AS ano, month(due) AS mes, count(*) AS received, avg(got - due)::DOUBLE AS avg_delay,
+       count(*) FILTER (WHERE got - due > 0) AS late, CAST(max(got - due) AS INTEGER) AS max_delay
+FROM {_R} WHERE got IS NOT NULL GROUP BY 1, 2"""
+PAYABLES_DUE_SCHEDULE_SQL = _W + f"""
+SELECT year(d) AS ano, month(d) AS mes, count(*) AS payables, sum(valor_atual) AS amount,
+       count(*) FILTER (WHERE d < DATE '2025-01-15') AS overdue_by_as_of
+FROM (SELECT *, {_kd('id_dim_tempo_vencimento')} AS d FROM fato_pagar WHERE id_dim_tempo_pagamento IS NULL) GROUP BY 1, 2"""
+MONTHLY_CASH_FLOW_SQL = _W + f"""
+, flows AS (
+  SELECT year(got) AS ano, month(got) AS mes, valor_atual AS inflow, NULL::DECIMAL(18,2) AS outflow FROM {_R} WHERE got IS NOT NULL
+  UNION ALL
+  SELECT year(p) AS ano, month(p) AS mes, NULL, valor_atual
+  FROM (SELECT *, {_kd('id_dim_tempo_pagamento')} AS p FROM fato_pagar WHERE id_dim_tempo_pagamento IS NOT NULL))
+SELECT ano, mes, coalesce(sum(inflow), 0) AS inflow, coalesce(sum(outflow), 0) AS outflow,
+       coalesce(sum(inflow), 0) - coalesce(sum(outflow), 0) AS net
+FROM flows GROUP BY 1, 2"""
+LATE_PAYMENT_CUSTOMERS_SQL = _W + f"""
+SELECT id_dim_cliente, count(*) AS receivables, count(got) AS received, count(*) FILTER (WHERE got > due) AS paid_late,
+       avg(got - due) FILTER (WHERE got > due)::DOUBLE AS avg_days_late,
+       count(*) FILTER (WHERE got IS NULL AND due < DATE '2025-01-15') AS open_overdue
+FROM {_R} GROUP BY 1"""

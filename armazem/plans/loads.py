@@ -144,3 +144,73 @@ def run_load_counts_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.load_counts(("FatoVenda", "FatoContasAReceber", "FatoContasAPagar")).select(
         "table_name", "rows_read", "rows_accepted", "rows_rejected", "rows_merged"
     )
+
+
+# -- reference SQL (DuckDB) of what these jobs return ------------------------------
+
+from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W
+
+LOAD_DIM_CUSTOMER_SQL = _W + "SELECT * FROM dim_cliente"
+LOAD_DIM_SELLER_SQL = _W + "SELECT * FROM dim_vendedor"
+LOAD_DIM_SUPPLIER_SQL = _W + "SELECT * FROM dim_fornecedor"
+LOAD_DIM_PRODUCT_SQL = _W + "SELECT * FROM dim_produto"
+LOAD_DIM_PAYMENT_METHOD_SQL = _W + "SELECT * FROM dim_forma"
+LOAD_DIM_BILL_STATUS_SQL = _W + "SELECT * FROM dim_situacao"
+BUILD_DIM_CALENDAR_SQL = """
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS id_dim_tempo, CAST(d AS DATE) AS data,
+       CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes, CAST(day(d) AS INTEGER) AS dia,
+       CAST(quarter(d) AS INTEGER) AS trimestre
+FROM range(DATE '2010-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)"""
+PARTY_UNION_TAGGED_SQL = """
+SELECT id, nome, 'fisica' AS tipo FROM pessoa_fisica
+UNION ALL SELECT id, razao_social AS nome, 'juridica' AS tipo FROM pessoa_juridica"""
+LOAD_FACT_SALES_SQL = _W + "SELECT * FROM fato_venda"
+LOAD_FACT_RECEIVABLES_SQL = _W + "SELECT * FROM fato_receber"
+LOAD_FACT_PAYABLES_SQL = _W + "SELECT * FROM fato_pagar"
+RECEIVABLES_INCREMENTAL_MERGE_SQL = LOAD_FACT_RECEIVABLES_SQL
+SALES_LINE_REJECTS_SQL = _W + """
+SELECT id_nota_fiscal, id_item, id_dim_produto = -1 AS missing_product, id_dim_cliente = -1 AS missing_customer,
+       id_dim_tempo_venda = -1 AS missing_sale_date
+FROM sales_rows WHERE id_dim_produto = -1 OR id_dim_cliente = -1 OR id_dim_tempo_venda = -1"""
+RECEIVABLES_REJECTS_SQL = _W + """
+SELECT DISTINCT id, atualizado_em, id_dim_situacao = -1 AS missing_status, id_dim_cliente = -1 AS missing_customer,
+       id_dim_tempo_vencimento = -1 AS missing_due_date
+FROM receivable_rows WHERE id_dim_situacao = -1 OR id_dim_cliente = -1 OR id_dim_tempo_vencimento = -1"""
+PAYABLES_REJECTS_SQL = _W + """
+SELECT DISTINCT id, atualizado_em, id_dim_situacao = -1 AS missing_status, id_dim_tempo_emissao = -1 AS missing_issue_date,
+       id_dim_tempo_vencimento = -1 AS missing_due_date
+FROM payable_rows WHERE id_dim_situacao = -1 OR id_dim_tempo_emissao = -1 OR id_dim_tempo_vencimento = -1"""
+RECEIVABLES_LAST_VERSION_SQL = """
+SELECT id, id_parcela, id_situacao, id_forma_pagamento, valor_original, valor_atual, vencimento, data_recebimento, atualizado_em
+FROM (SELECT DISTINCT * FROM conta_receber)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY atualizado_em DESC) = 1"""
+STAGE_PAYABLES_CSV_ROUNDTRIP_SQL = "SELECT * FROM conta_pagar"
+WAREHOUSE_FULL_REFRESH_SQL = _W + """
+SELECT * FROM (VALUES
+  ('DimCliente', (SELECT count(*) FROM pessoa_fisica) + (SELECT count(*) FROM pessoa_juridica), 0, (SELECT count(*) FROM dim_cliente)),
+  ('DimVendedor', (SELECT count(*) FROM pessoa_fisica), 0, (SELECT count(*) FROM dim_vendedor)),
+  ('DimFornecedor', (SELECT count(*) FROM pessoa_juridica), 0, (SELECT count(*) FROM dim_fornecedor)),
+  ('DimProduto', (SELECT count(*) FROM produto p JOIN categoria c ON p.id_categoria = c.id), 0, (SELECT count(*) FROM dim_produto)),
+  ('DimFormaPagamento', (SELECT count(*) FROM forma_pagamento), 0, (SELECT count(*) FROM dim_forma)),
+  ('DimSituacaoTitulo', (SELECT count(*) FROM situacao_titulo), 0, (SELECT count(*) FROM dim_situacao)),
+  ('DimTempo', 7670, 0, 7670),
+  ('FatoVenda', (SELECT count(*) FROM sales_rows), (SELECT count(*) FROM sales_rows) - (SELECT count(*) FROM fato_venda),
+   (SELECT count(*) FROM fato_venda)),
+  ('FatoContasAReceber', (SELECT count(*) FROM receivable_rows),
+   (SELECT count(*) FROM receivable_rows WHERE id_dim_situacao = -1 OR id_dim_cliente = -1 OR id_dim_tempo_vencimento = -1),
+   (SELECT count(*) FROM fato_receber)),
+  ('FatoContasAPagar', (SELECT count(*) FROM payable_rows),
+   (SELECT count(*) FROM payable_rows WHERE id_dim_situacao = -1 OR id_dim_tempo_emissao = -1 OR id_dim_tempo_vencimento = -1),
+   (SELECT count(*) FROM fato_pagar))
+) t(table_name, rows_read, rows_rejected, rows_written)"""
+LOAD_COUNTS_REPORT_SQL = _W + """
+SELECT table_name, rows_read, rows_read - rows_rejected AS rows_accepted, rows_rejected, rows_merged FROM (VALUES
+  ('FatoVenda', (SELECT count(*) FROM sales_rows), (SELECT count(*) FROM sales_rows) - (SELECT count(*) FROM fato_venda),
+   (SELECT count(*) FROM fato_venda)),
+  ('FatoContasAReceber', (SELECT count(*) FROM receivable_rows),
+   (SELECT count(*) FROM receivable_rows WHERE id_dim_situacao = -1 OR id_dim_cliente = -1 OR id_dim_tempo_vencimento = -1),
+   (SELECT count(*) FROM fato_receber)),
+  ('FatoContasAPagar', (SELECT count(*) FROM payable_rows),
+   (SELECT count(*) FROM payable_rows WHERE id_dim_situacao = -1 OR id_dim_tempo_emissao = -1 OR id_dim_tempo_vencimento = -1),
+   (SELECT count(*) FROM fato_pagar))
+) t(table_name, rows_read, rows_rejected, rows_merged)"""

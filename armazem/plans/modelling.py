@@ -171,3 +171,79 @@ def run_score_repurchase_propensity(spark, source_dir):
 
 def run_model_reload_consistency(spark, source_dir):
     return reload_consistency(spark, trained(spark, source_dir))
+
+
+# -- reference SQL (DuckDB) of what these jobs return ------------------------------
+
+from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W
+
+_LABEL_COLUMNS = (
+    "numero_nf, id_dim_cliente, data_venda, valor_total_venda, quantidade_total_itens, valor_parcela, numero_parcela, "
+    "tipo_cliente, situacao_titulo, descricao_forma_pagamento"
+)
+_ROW_LABELS = f"""
+, lab AS (
+  SELECT {_LABEL_COLUMNS},
+         lead(data_venda) OVER (PARTITION BY id_dim_cliente ORDER BY data_venda ASC NULLS LAST, numero_nf ASC NULLS LAST,
+              numero_parcela ASC NULLS LAST, data_vencimento ASC NULLS LAST, valor_parcela ASC NULLS LAST) AS proxima_compra
+  FROM slice),
+labelled AS (
+  SELECT *, CAST(proxima_compra - data_venda AS INTEGER) AS dias_para_proxima_compra,
+         CASE WHEN proxima_compra - data_venda <= 90 THEN 1 ELSE 0 END AS target_recompra_90d FROM lab)
+"""
+REPURCHASE_LABELS_ROW_GRAIN_SQL = _W + _ROW_LABELS + "SELECT * FROM labelled"
+REPURCHASE_LABELS_DAY_GRAIN_SQL = _W + f"""
+, days AS (SELECT DISTINCT id_dim_cliente, data_venda FROM slice),
+nx AS (SELECT id_dim_cliente, data_venda, lead(data_venda) OVER (PARTITION BY id_dim_cliente ORDER BY data_venda) AS proxima_compra
+       FROM days)
+SELECT {_LABEL_COLUMNS.replace('id_dim_cliente', 's.id_dim_cliente').replace(' data_venda', ' s.data_venda')}, nx.proxima_compra,
+       CAST(nx.proxima_compra - s.data_venda AS INTEGER) AS dias_para_proxima_compra,
+       CASE WHEN nx.proxima_compra - s.data_venda <= 90 THEN 1 ELSE 0 END AS target_recompra_90d
+FROM slice s JOIN nx ON s.id_dim_cliente = nx.id_dim_cliente AND s.data_venda = nx.data_venda"""
+REPURCHASE_CLASS_BALANCE_SQL = _W + _ROW_LABELS + """
+SELECT target_recompra_90d, count(*) AS rows, count(*)::DOUBLE / (SELECT count(*) FROM labelled) AS share
+FROM labelled GROUP BY 1"""
+_TRAINING = """
+, training AS (
+  SELECT CAST(valor_total_venda AS DOUBLE) AS valor_total_venda, CAST(quantidade_total_itens AS DOUBLE) AS quantidade_total_itens,
+         CAST(valor_parcela AS DOUBLE) AS valor_parcela, CAST(numero_parcela AS DOUBLE) AS numero_parcela,
+         tipo_cliente, situacao_titulo, descricao_forma_pagamento, target_recompra_90d
+  FROM labelled WHERE dias_para_proxima_compra IS NOT NULL)
+"""
+REPURCHASE_TRAINING_TABLE_SQL = _W + _ROW_LABELS + _TRAINING + "SELECT * FROM training"
+BALANCED_CLASS_WEIGHTS_SQL = _W + _ROW_LABELS + _TRAINING + """
+, n AS (SELECT target_recompra_90d, count(*) - CAST(ceil(0.25 * count(*)) AS BIGINT) AS rows FROM training GROUP BY 1)
+SELECT target_recompra_90d, rows, (SELECT sum(rows) FROM n)::DOUBLE / (2 * rows) AS weight FROM n"""
+CATEGORY_ENCODING_VOCABULARY_SQL = _W + _ROW_LABELS + _TRAINING + """
+, v AS (SELECT DISTINCT 'tipo_cliente' AS feature, coalesce(tipo_cliente, '__missing__') AS category FROM training
+        UNION SELECT DISTINCT 'situacao_titulo', coalesce(situacao_titulo, '__missing__') FROM training
+        UNION SELECT DISTINCT 'descricao_forma_pagamento', coalesce(descricao_forma_pagamento, '__missing__') FROM training)
+SELECT feature, category, CAST(row_number() OVER (PARTITION BY feature ORDER BY category COLLATE "C") - 1 AS INTEGER) AS position FROM v"""
+
+
+def _auc_sql(feature: str) -> str:
+    return f"""
+SELECT '{feature}' AS feature, count(*) AS rows,
+  CASE WHEN sum(y) > 0 AND sum(1 - y) > 0 THEN
+    (sum(CASE WHEN y = 1 THEN r END) - sum(y) * (sum(y) + 1) / 2.0) / (sum(y) * sum(1 - y)::DOUBLE) END AS auc
+FROM (SELECT target_recompra_90d AS y, rank() OVER (ORDER BY {feature}) + (count(*) OVER (PARTITION BY {feature}) - 1) / 2.0 AS r
+      FROM training WHERE {feature} IS NOT NULL)"""
+
+
+FEATURE_UNIVARIATE_AUC_SQL = _W + _ROW_LABELS + _TRAINING + " UNION ALL ".join(
+    _auc_sql(f) for f in ["valor_total_venda", "quantidade_total_itens", "valor_parcela", "numero_parcela"]
+)
+RULE_BASELINE_METRICS_SQL = _W + _ROW_LABELS + _TRAINING + """
+, scored AS (
+  SELECT target_recompra_90d AS y,
+         avg(target_recompra_90d::DOUBLE) OVER (PARTITION BY tipo_cliente, descricao_forma_pagamento) AS s FROM training),
+p AS (SELECT *, CASE WHEN s >= 0.5 THEN 1 ELSE 0 END AS yhat FROM scored),
+m AS (SELECT count(*) AS n, count(*) FILTER (WHERE y = yhat) AS correct, count(*) FILTER (WHERE y = 1 AND yhat = 1) AS tp,
+             count(*) FILTER (WHERE y <> 1 AND yhat = 1) AS fp, count(*) FILTER (WHERE y = 1 AND yhat <> 1) AS fn FROM p),
+a AS (SELECT (sum(CASE WHEN y = 1 THEN r END) - sum(y) * (sum(y) + 1) / 2.0) / (sum(y) * sum(1 - y)::DOUBLE) AS auc
+      FROM (SELECT y, rank() OVER (ORDER BY s) + (count(*) OVER (PARTITION BY s) - 1) / 2.0 AS r FROM p))
+SELECT 'group_rate' AS model_name, correct::DOUBLE / n AS accuracy,
+       CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) ELSE 0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) ELSE 0 END AS recall,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1_score, a.auc AS roc_auc
+FROM m, a"""

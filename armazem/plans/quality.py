@@ -235,3 +235,92 @@ def run_foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_column_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return column_constraint_violations(loaded_warehouse(spark, source_dir))
+
+
+# -- reference SQL (DuckDB) of what these jobs return ------------------------------
+
+from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W, WS as _WS
+
+
+def _profile_sql(table: str, text: str) -> str:
+    return f"""
+SELECT '{table}' AS source_table, (SELECT count(*) FROM {table}) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+       (SELECT count(DISTINCT id) FROM {table}) AS distinct_ids,
+       (SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {table}) GROUP BY id HAVING count(*) > 1)) AS conflicting_ids,
+       (SELECT count(*) FROM {table} WHERE {text} IS NULL) AS null_text,
+       (SELECT count(*) FROM {table} WHERE regexp_replace({text}, '^{_WS}+|{_WS}+$', '', 'g') <> {text}) AS padded_text"""
+
+
+DIMENSION_SOURCE_QUALITY_SQL = " UNION ALL ".join(_profile_sql(t, c) for t, c in DIMENSION_SOURCES.items())
+
+
+def _keys_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows, (SELECT count(DISTINCT id) FROM {table}) AS distinct_ids,
+       (SELECT count(*) FROM (SELECT id FROM {table} GROUP BY id HAVING count(*) > 1)) AS repeated_ids,
+       (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS extra_copies,
+       (SELECT count(*) FROM (SELECT DISTINCT id FROM pessoa_fisica INTERSECT SELECT DISTINCT id FROM pessoa_juridica)) AS shared_party_ids"""
+
+
+SOURCE_PRIMARY_KEY_DUPLICATES_SQL = " UNION ALL ".join(_keys_sql(t) for t in SOURCES)
+
+
+def _coverage_sql(table: str, col: str) -> str:
+    d = f"CAST({col} AS DATE)"
+    inside = f"{d} BETWEEN DATE '2010-01-01' AND DATE '2030-12-31'"
+    return f"""
+SELECT '{table}.{col}' AS source_column, count(*) AS rows, count(*) FILTER (WHERE {col} IS NULL) AS null_values,
+       count(*) FILTER (WHERE {col} IS NOT NULL AND NOT ({inside})) AS outside, count(*) FILTER (WHERE {inside}) AS resolved
+FROM {table}"""
+
+
+DATE_KEY_COVERAGE_SQL = " UNION ALL ".join(_coverage_sql(t, c) for t, c in DATE_COLUMNS)
+INVOICE_TOTAL_RECONCILIATION_SQL = """
+SELECT nf.id, nf.numero_nf, nf.valor, l.lines_total, l.lines, nf.valor - l.lines_total AS difference
+FROM nota_fiscal nf JOIN (SELECT id_nota_fiscal, sum(valor_venda_real) AS lines_total, count(*) AS lines
+                          FROM item_nota_fiscal GROUP BY 1) l ON l.id_nota_fiscal = nf.id
+WHERE nf.valor IS NULL OR l.lines_total IS NULL OR nf.valor <> l.lines_total"""
+INSTALMENT_RECONCILIATION_SQL = """
+SELECT nf.id, nf.valor, p.instalments, p.instalments_total, p.numbering_ok
+FROM nota_fiscal nf JOIN (
+  SELECT id_nota_fiscal, count(*) AS instalments, sum(valor) AS instalments_total,
+         coalesce(count(DISTINCT numero) = count(*) AND min(numero) = 1 AND max(numero) = count(*), false) AS numbering_ok
+  FROM parcela GROUP BY 1) p ON p.id_nota_fiscal = nf.id
+WHERE nf.valor IS NULL OR p.instalments_total IS NULL OR nf.valor <> p.instalments_total OR NOT p.numbering_ok"""
+PRODUCTS_WITHOUT_CATEGORY_IMPACT_SQL = """
+SELECT p.id AS id_produto, p.id_categoria, count(l.id) AS lines, sum(l.valor_venda_real) AS revenue
+FROM produto p
+LEFT JOIN (SELECT i.* FROM item_nota_fiscal i WHERE i.id_nota_fiscal IN (SELECT id FROM nota_fiscal)) l ON l.id_produto = p.id
+WHERE p.id_categoria IS NULL OR p.id_categoria NOT IN (SELECT id FROM categoria)
+GROUP BY 1, 2"""
+SHARED_INVOICE_NUMBERS_SQL = """
+SELECT numero_nf, count(DISTINCT id) AS invoices, count(DISTINCT id_cliente) AS customers,
+       min(data_venda) AS first_sale, max(data_venda) AS last_sale
+FROM nota_fiscal WHERE numero_nf IS NOT NULL GROUP BY 1 HAVING count(DISTINCT id) >= 2"""
+
+
+def _fk_sql(table: str, col: str, ref: str) -> str:
+    rows = {"DimProduto": "dim_produto", "FatoVenda": "fato_venda", "FatoContasAReceber": "fato_receber", "FatoContasAPagar": "fato_pagar"}[table]
+    keys = {
+        "DimFornecedor": ("dim_fornecedor", "id_dim_fornecedor"),
+        "DimSituacaoTitulo": ("dim_situacao", "id_dim_situacao"),
+        "DimFormaPagamento": ("dim_forma", "id_dim_forma_pagamento"),
+        "DimCliente": ("dim_cliente", "id_dim_cliente"),
+        "DimProduto": ("dim_produto", "id_dim_produto"),
+        "DimVendedor": ("dim_vendedor", "id_dim_vendedor"),
+        "DimTempo": ("dim_tempo", "id_dim_tempo"),
+    }[ref]
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{ref}' AS referenced_table, count(*) AS violations "
+        f"FROM {rows} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {keys[1]} FROM {keys[0]})"
+    )
+
+
+FOREIGN_KEY_VIOLATIONS_SQL = (
+    _W
+    + """, dim_tempo AS (SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS id_dim_tempo
+        FROM range(DATE '2010-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d))
+"""
+    + " UNION ALL ".join(_fk_sql(t, c, r) for t, c, r in FOREIGN_KEYS)
+)

@@ -253,3 +253,75 @@ def run_approx_distinct_customers_monthly(spark: SparkSession, source_dir: str)
 def run_approx_invoice_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return approx_invoice_value_quantiles(_invoice_totals(wh.table("FatoVenda")), wh.table("DimCliente"))
+
+
+# -- reference SQL (DuckDB) of what these jobs return ------------------------------
+
+from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W, key_date as _kd
+
+_FV = f"(SELECT *, {_kd('id_dim_tempo_venda')} AS data, split_part(chave_negocio, '_', 1) AS invoice FROM fato_venda)"
+
+INVOICE_TOTALS_SQL = _W + "SELECT * FROM invoice_totals"
+REPURCHASE_RATE_BY_CUSTOMER_TYPE_SQL = _W + f"""
+, p AS (SELECT id_dim_cliente, {_kd('id_dim_tempo_venda')} AS d FROM invoice_totals),
+days AS (SELECT DISTINCT id_dim_cliente, d FROM p),
+nx AS (SELECT id_dim_cliente, d, lead(d) OVER (PARTITION BY id_dim_cliente ORDER BY d) AS nd FROM days)
+SELECT c.tipo_cliente, count(*) AS purchases, count(*) FILTER (WHERE nx.nd - p.d <= 90) AS repurchased,
+       (count(*) FILTER (WHERE nx.nd - p.d <= 90))::DOUBLE / count(*) AS rate
+FROM p JOIN nx USING (id_dim_cliente, d) LEFT JOIN dim_cliente c USING (id_dim_cliente) GROUP BY c.tipo_cliente"""
+MONTHLY_SALES_BY_CATEGORY_SQL = _W + f"""
+SELECT year(s.data) AS ano, month(s.data) AS mes, p.categoria, sum(s.valor_venda_real) AS revenue,
+       CAST(sum(s.quantidade) AS BIGINT) AS units, count(*) AS lines
+FROM {_FV} s LEFT JOIN dim_produto p ON s.id_dim_produto = p.id_dim_produto GROUP BY ALL"""
+TOP_PRODUCTS_BY_REVENUE_SQL = _W + f"""
+, per AS (SELECT id_dim_produto, sum(valor_venda_real) AS revenue, CAST(sum(quantidade) AS BIGINT) AS units,
+                 count(DISTINCT invoice) AS invoices FROM {_FV} GROUP BY id_dim_produto HAVING sum(valor_venda_real) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, id_dim_produto) AS INTEGER) AS rank, per.id_dim_produto,
+       p.descricao_produto, revenue, units, invoices
+FROM per LEFT JOIN dim_produto p USING (id_dim_produto) ORDER BY revenue DESC, id_dim_produto LIMIT 20"""
+TOP_CUSTOMERS_BY_REVENUE_SQL = _W + f"""
+, per AS (SELECT id_dim_cliente, sum(valor_venda_real) AS revenue, count(DISTINCT invoice) AS invoices
+          FROM {_FV} GROUP BY id_dim_cliente HAVING sum(valor_venda_real) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, id_dim_cliente) AS INTEGER) AS rank, per.id_dim_cliente,
+       c.cliente, c.tipo_cliente, revenue, invoices
+FROM per LEFT JOIN dim_cliente c USING (id_dim_cliente) ORDER BY revenue DESC, id_dim_cliente LIMIT 20"""
+SELLER_MONTHLY_PERFORMANCE_SQL = _W + f"""
+, per AS (SELECT year(data) AS ano, month(data) AS mes, id_dim_vendedor, sum(valor_venda_real) AS revenue,
+                 count(DISTINCT invoice) AS invoices, count(DISTINCT id_dim_cliente) AS customers FROM {_FV} GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY ano, mes ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS month_rank FROM per"""
+SUPPLIER_REVENUE_SHARE_SQL = _W + f"""
+, per AS (SELECT p.id_fornecedor, sum(s.valor_venda_real) AS revenue FROM {_FV} s
+          LEFT JOIN dim_produto p ON s.id_dim_produto = p.id_dim_produto GROUP BY p.id_fornecedor)
+SELECT per.id_fornecedor, f.fornecedor, revenue, revenue::DOUBLE / (SELECT sum(revenue) FROM per)::DOUBLE AS share
+FROM per LEFT JOIN dim_fornecedor f ON per.id_fornecedor = f.id_dim_fornecedor"""
+PAYMENT_METHOD_MIX_SQL = _W + f"""
+, per AS (SELECT year(data) AS ano, id_dim_forma_pagamento, count(DISTINCT invoice) AS invoices,
+                 sum(valor_venda_real) AS revenue FROM {_FV} GROUP BY ALL)
+SELECT ano, per.id_dim_forma_pagamento, f.descricao_forma_pagamento, invoices, revenue,
+       revenue::DOUBLE / (sum(revenue) OVER (PARTITION BY ano))::DOUBLE AS share
+FROM per LEFT JOIN dim_forma f USING (id_dim_forma_pagamento)"""
+BASKET_SIZE_DISTRIBUTION_SQL = _W + f"""
+SELECT lines, count(*) AS invoices, CAST(sum(units) AS BIGINT) AS units
+FROM (SELECT invoice, count(*) AS lines, sum(quantidade) AS units FROM {_FV} GROUP BY invoice) GROUP BY lines"""
+YEARLY_REVENUE_GROWTH_SQL = _W + f"""
+, per AS (SELECT year(data) AS ano, sum(valor_venda_real) AS revenue, count(DISTINCT invoice) AS invoices FROM {_FV} GROUP BY 1)
+SELECT a.ano, a.revenue, a.invoices,
+       CASE WHEN b.revenue <> 0 THEN a.revenue::DOUBLE / b.revenue::DOUBLE - 1 END AS growth
+FROM per a LEFT JOIN per b ON b.ano = a.ano - 1"""
+CUSTOMER_RFM_SQL = _W + f"""
+SELECT id_dim_cliente, max(data) AS last_purchase, CAST(DATE '2025-01-15' - max(data) AS INTEGER) AS recency_days,
+       count(DISTINCT invoice) AS frequency, count(DISTINCT data) AS purchase_days, sum(valor_venda_real) AS monetary
+FROM {_FV} GROUP BY id_dim_cliente"""
+CUSTOMER_PURCHASE_GAPS_SQL = _W + f"""
+, days AS (SELECT DISTINCT id_dim_cliente, data FROM {_FV}),
+g AS (SELECT id_dim_cliente, lead(data) OVER (PARTITION BY id_dim_cliente ORDER BY data) - data AS gap FROM days)
+SELECT id_dim_cliente, count(*) AS purchase_days, CAST(min(gap) AS INTEGER) AS min_gap, avg(gap)::DOUBLE AS avg_gap,
+       CAST(max(gap) AS INTEGER) AS max_gap, count(*) FILTER (WHERE gap <= 90) AS within_90
+FROM g GROUP BY id_dim_cliente HAVING count(*) >= 2"""
+FIRST_PURCHASE_COHORT_RETENTION_SQL = _W + f"""
+, m AS (SELECT DISTINCT id_dim_cliente, date_trunc('month', data)::DATE AS month FROM {_FV}),
+c AS (SELECT id_dim_cliente, min(month) AS cohort FROM m GROUP BY 1),
+per AS (SELECT cohort, CAST((year(month) - year(cohort)) * 12 + month(month) - month(cohort) AS INTEGER) AS months_since,
+               count(*) AS customers FROM m JOIN c USING (id_dim_cliente) GROUP BY ALL)
+SELECT per.cohort, months_since, per.customers, s.customers AS cohort_size
+FROM per JOIN (SELECT cohort, customers FROM per WHERE months_since = 0) s USING (cohort)"""

@@ -125,7 +125,9 @@ def fit_and_evaluate(run: TrainingRun, names: list[str], settings: ModelSettings
             estimator, uses_weights = candidate(name, weight_sum, settings)
             model = models.fit(weighted if uses_weights else weighted.drop(models.WEIGHT), estimator)
             models.save(model, run.model_path(name))
-            scored = models.predict(model, test)
+            # Score with the saved pipeline: the metrics describe what is served,
+            # and the reloaded model carries no training summary.
+            scored = models.predict(models.load(run.model_path(name)), test)
             m = evaluation.classification_metrics(scored, name, LABEL).first()
             rows.append(tuple(m[c] for c in ["model_name", *evaluation.METRICS]))
     finally:
