@@ -64,11 +64,14 @@ def prepare_sales(
     methods: DataFrame,
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
+    line_join: str = "left",
 ) -> DataFrame:
     """FatoVenda rows before rejection, with ``id_nota_fiscal`` and ``id_item`` kept.
 
     Header keys are looked up on the headers, before the header-line join,
-    so those joins shuffle invoices rather than lines.
+    so those joins shuffle invoices rather than lines.  ``line_join="inner"``
+    drops invoices without lines (all of which are rejected anyway), which
+    lets the lines be a stream.
     """
     headers = invoices.select(
         F.col("id").alias("id_nota_fiscal"), "id_vendedor", "id_cliente", "id_forma_pagto", "data_venda", "numero_nf", "valor"
@@ -85,7 +88,10 @@ def prepare_sales(
         "valor_unitario",
         "valor_venda_real",
     )
-    rows = headers.join(items, headers.id_nota_fiscal == items.item_nf, "left")
+    if line_join == "inner":
+        rows = items.join(headers, headers.id_nota_fiscal == items.item_nf, "inner")
+    else:
+        rows = headers.join(items, headers.id_nota_fiscal == items.item_nf, "left")
     rows = lookup_key(rows, "id_produto", products, "id_dim_produto", "id_dim_produto")
     return rows.select(
         "id_nota_fiscal",

@@ -195,3 +195,7 @@ SELECT id_dim_cliente, count(*) AS receivables, count(got) AS received, count(*)
        avg(got - due) FILTER (WHERE got > due)::DOUBLE AS avg_days_late,
        count(*) FILTER (WHERE got IS NULL AND due < DATE '2025-01-15') AS open_overdue
 FROM {_R} GROUP BY 1"""
+PAYABLES_STATUS_COUNTS_SQL = _W + """
+, cur AS (SELECT * FROM (SELECT DISTINCT * FROM conta_pagar) QUALIFY row_number() OVER (PARTITION BY id ORDER BY atualizado_em DESC) = 1)
+SELECT cur.id_situacao, s.situacao_titulo, count(*) AS payables, sum(cur.valor_atual) AS balance
+FROM cur LEFT JOIN dim_situacao s ON cur.id_situacao = s.id_dim_situacao GROUP BY 1, 2"""

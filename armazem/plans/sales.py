@@ -325,3 +325,6 @@ per AS (SELECT cohort, CAST((year(month) - year(cohort)) * 12 + month(month) - m
                count(*) AS customers FROM m JOIN c USING (id_dim_cliente) GROUP BY ALL)
 SELECT per.cohort, months_since, per.customers, s.customers AS cohort_size
 FROM per JOIN (SELECT cohort, customers FROM per WHERE months_since = 0) s USING (cohort)"""
+SALES_DAILY_TOTALS_SQL = _W + f"""
+SELECT data, count(*) AS lines, count(DISTINCT invoice) AS invoices, sum(valor_venda_real) AS revenue
+FROM {_FV} GROUP BY data"""
