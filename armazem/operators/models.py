@@ -54,15 +54,21 @@ def logistic_regression(weight_sum: float, max_iter: int = 1000) -> LogisticRegr
     """
     return LogisticRegression(
         featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, maxIter=max_iter,
-        regParam=1.0 / weight_sum, elasticNetParam=0.0, standardization=False, tol=1e-8,
+        regParam=1.0 / weight_sum, elasticNetParam=0.0, standardization=False, tol=1e-6,
     )
 
 
-def random_forest(num_trees: int = 150, max_depth: int = 20, seed: int = 42) -> RandomForestClassifier:
-    """Class-balanced forest: bootstrap samples, Gini impurity, sqrt of the features per split."""
+def random_forest(num_trees: int = 150, max_depth: int = 30, seed: int = 42) -> RandomForestClassifier:
+    """Class-balanced forest: bootstrap samples, Gini impurity, sqrt of the features per split.
+
+    Depth 30 is Spark's deepest tree.  A larger histogram budget per pass
+    and cached node ids let one pass over the data grow more nodes, which
+    is what deep trees need; the fitted trees are the same.
+    """
     return RandomForestClassifier(
         featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, numTrees=num_trees, maxDepth=max_depth,
         featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, seed=seed,
+        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
     )
 
 

@@ -33,7 +33,7 @@ class ModelSettings:
 
     lr_max_iter: int = 1000
     rf_trees: int = 150
-    rf_max_depth: int = 20
+    rf_max_depth: int = 30
     gbt_stages: int = 150
     gbt_depth: int = 3
     gbt_step: float = 0.1
