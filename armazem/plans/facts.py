@@ -39,22 +39,6 @@ PAYABLES_REQUIRED = {
 PAYABLES_MUST_RESOLVE = ["id_dim_forma_pagamento"]
 
 
-def sales_rows(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each invoice with each of its lines; an invoice without lines gives one row, orphan lines none."""
-    items = lines.select(
-        F.col("id").alias("id_item"),
-        F.col("id_nota_fiscal").alias("item_nf"),
-        "id_produto",
-        "quantidade",
-        "valor_unitario",
-        "valor_venda_real",
-    )
-    headers = invoices.select(
-        F.col("id").alias("id_nota_fiscal"), "id_vendedor", "id_cliente", "id_forma_pagto", "data_venda", "numero_nf", "valor"
-    )
-    return headers.join(items, headers.id_nota_fiscal == items.item_nf, "left").drop("item_nf")
-
-
 def prepare_sales(
     invoices: DataFrame,
     lines: DataFrame,

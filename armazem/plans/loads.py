@@ -22,7 +22,8 @@ from armazem.plans.warehouse import Warehouse, fresh_warehouse, loaded_warehouse
 from armazem.session import new_run_folder
 from armazem.sources.extracts import Extracts
 from armazem.sources.staging import read_csv, write_csv
-from armazem.specs import LOAD_ORDER, SOURCES, WAREHOUSE
+from armazem.specs import LOAD_ORDER, SOURCES
+from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W
 
 INCREMENTAL_CUTOFF = dt.datetime(2023, 1, 1)
 
@@ -148,8 +149,6 @@ def run_load_counts_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- reference SQL (DuckDB) of what these jobs return ------------------------------
 
-from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W
-
 LOAD_DIM_CUSTOMER_SQL = _W + "SELECT * FROM dim_cliente"
 LOAD_DIM_SELLER_SQL = _W + "SELECT * FROM dim_vendedor"
 LOAD_DIM_SUPPLIER_SQL = _W + "SELECT * FROM dim_fornecedor"

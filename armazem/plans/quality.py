@@ -7,13 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.functions import CALENDAR_END, CALENDAR_START, invoice_of_key, strip_edges
+from armazem.functions import CALENDAR_END, CALENDAR_START, strip_edges
 from armazem.operators import checks
 from armazem.plans.warehouse import Warehouse, loaded_warehouse
 from armazem.sources.extracts import Extracts
-from armazem.sources.staging import read_csv
 from armazem.plans import facts
 from armazem.specs import SOURCES, WAREHOUSE
+from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W, WS as _WS
 
 DIMENSION_SOURCES = {
     "pessoa_fisica": "nome",
@@ -239,8 +239,6 @@ def run_column_constraint_violations(spark: SparkSession, source_dir: str) -> Da
 
 # -- reference SQL (DuckDB) of what these jobs return ------------------------------
 
-from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W, WS as _WS
-
 
 def _profile_sql(table: str, text: str) -> str:
     return f"""
