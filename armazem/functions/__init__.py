@@ -9,7 +9,7 @@ from armazem.functions.dates import (
     key_to_date,
     months_between_starts,
 )
-from armazem.functions.text import capitalize_first, composite_key, invoice_of_key, null_if_token, strip_edges
+from armazem.functions.text import capitalize_first, composite_key, invoice_of_key, null_if_token, strip_edges, to_text
 
 __all__ = [
     "CALENDAR_END",
@@ -24,4 +24,5 @@ __all__ = [
     "months_between_starts",
     "null_if_token",
     "strip_edges",
+    "to_text",
 ]

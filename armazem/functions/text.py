@@ -43,3 +43,9 @@ def invoice_of_key(c: str | Column, sep: str = "_") -> Column:
 def null_if_token(c: str | Column, token: str = "None") -> Column:
     """NULL where the text equals ``token``."""
     return F.nullif(_col(c), F.lit(token))
+
+
+def to_text(c: str | Column, null_text: str | None = None) -> Column:
+    """The value as text; NULL stays NULL unless ``null_text`` is given (e.g. 'None')."""
+    text = _col(c).cast("string")
+    return text if null_text is None else F.coalesce(text, F.lit(null_text))

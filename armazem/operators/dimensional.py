@@ -35,11 +35,16 @@ def lookup_key(
 
     NULL, a miss and an empty dimension all give ``default``.  ``keys`` must
     be unique on ``key`` (a dimension's primary key), so rows never multiply.
+    Rows with a NULL id join on a hash of the row instead, flagged so it can
+    never match; they spread over all tasks rather than meeting in one.
     """
-    found = keys.select(F.col(key).alias(f"__{out}_key")).withColumn(f"__{out}_hit", F.lit(True))
-    joined = df.join(found, F.col(col) == F.col(f"__{out}_key"), "left")
-    resolved = F.when(F.col(f"__{out}_hit"), F.col(col)).otherwise(F.lit(default)).cast("bigint")
-    return joined.withColumn(out, resolved).drop(f"__{out}_key", f"__{out}_hit")
+    k, hit, null_side = f"__{out}_key", f"__{out}_hit", f"__{out}_nullside"
+    found = keys.select(F.col(key).cast("bigint").alias(k), F.lit(False).alias(null_side), F.lit(True).alias(hit))
+    is_null = F.col(col).isNull()
+    join_key = F.coalesce(F.col(col).cast("bigint"), F.xxhash64(*[F.col(c) for c in df.columns]))
+    joined = df.join(found, (join_key == F.col(k)) & (is_null == F.col(null_side)), "left")
+    resolved = F.when(F.col(hit), F.col(col)).otherwise(F.lit(default)).cast("bigint")
+    return joined.withColumn(out, resolved).drop(k, hit, null_side)
 
 
 def reject_flags(required: dict[str, str]) -> dict[str, Column]:

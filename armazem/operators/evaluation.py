@@ -10,7 +10,6 @@ no single task orders all scores.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,52 +17,69 @@ METRICS = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
 METRICS_DDL = "model_name string, accuracy double, precision double, recall double, f1_score double, roc_auc double"
 
 
-def _score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
-    rows = df.filter(F.col(score).isNotNull()).select(F.col(score).cast("double").alias("score"), F.col(label).alias("y"))
-    return rows.groupBy("score").agg(
+def _score_counts(df: DataFrame, scores: list[str], label: str) -> DataFrame:
+    """(feature, score, pos, neg): rows per distinct score of each score column, NULL scores left out."""
+    stacked = df.select(
+        F.col(label).alias("y"),
+        F.explode(F.array(*[F.struct(F.lit(s).alias("feature"), F.col(s).cast("double").alias("score")) for s in scores])).alias("s"),
+    ).select("y", "s.feature", "s.score")
+    return stacked.filter(F.col("score").isNotNull()).groupBy("feature", "score").agg(
         F.count_if(F.col("y") == 1).cast("double").alias("pos"), F.count_if(F.col("y") != 1).cast("double").alias("neg")
     )
 
 
 def _bucketize(counts: DataFrame, ranges: int) -> DataFrame:
+    """Add ``bucket``: the index of the order-preserving score range of the score within its feature.
+
+    Range bounds are approximate quantiles of the distinct scores, one
+    small array per feature; only those arrays reach the driver.
+    """
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = counts.agg(F.percentile_approx("score", probs, 10000).alias("b")).first()["b"] or []
-    splits = [float("-inf"), *sorted(set(float(b) for b in bounds)), float("inf")]
-    return Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(counts)
+    bounds = counts.groupBy("feature").agg(F.percentile_approx("score", probs, 10000).alias("b")).collect()
+    bucket = None
+    for row in bounds:
+        edges = F.array(*[F.lit(float(b)) for b in sorted(set(row["b"] or []))])
+        index = F.size(F.filter(edges, lambda e: e < F.col("score")))
+        bucket = F.when(F.col("feature") == row["feature"], index) if bucket is None else bucket.when(F.col("feature") == row["feature"], index)
+    return counts.withColumn("bucket", bucket if bucket is not None else F.lit(0))
 
 
 def _auc_from_counts(b: DataFrame, within_bucket: bool) -> DataFrame:
-    """One row (rows, auc) from bucketed per-score counts."""
-    totals = b.groupBy("bucket").agg(F.sum("neg").alias("nb"))
-    # One row per score range: a bounded table, ordered in one task.
-    totals = totals.withColumn(
-        "neg_before_bucket",
-        F.coalesce(F.sum("nb").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)),
-    )
+    """(feature, rows, auc) from bucketed per-score counts."""
+    if not within_bucket:
+        b = b.groupBy("feature", "bucket").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    totals = b.groupBy("feature", "bucket").agg(F.sum("neg").alias("nb"))
+    # One row per (feature, score range): a bounded table.
+    before = Window.partitionBy("feature").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("neg_before_bucket", F.coalesce(F.sum("nb").over(before), F.lit(0.0)))
     if within_bucket:
-        wb = Window.partitionBy("bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+        wb = Window.partitionBy("feature", "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
         b = b.withColumn("neg_before_in", F.coalesce(F.sum("neg").over(wb), F.lit(0.0)))
-        ties = F.col("neg")
     else:
-        b = b.groupBy("bucket").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).withColumn("neg_before_in", F.lit(0.0))
-        ties = F.col("neg")
-    b = b.join(F.broadcast(totals.select("bucket", "neg_before_bucket")), "bucket")
-    wins = F.sum(F.col("pos") * (F.col("neg_before_bucket") + F.col("neg_before_in") + F.lit(0.5) * ties))
+        b = b.withColumn("neg_before_in", F.lit(0.0))
+    b = b.join(F.broadcast(totals.select("feature", "bucket", "neg_before_bucket")), ["feature", "bucket"])
+    wins = F.sum(F.col("pos") * (F.col("neg_before_bucket") + F.col("neg_before_in") + F.lit(0.5) * F.col("neg")))
     p, n = F.sum("pos"), F.sum("neg")
-    return b.agg(
+    return b.groupBy("feature").agg(
         (p + n).cast("bigint").alias("rows"),
         F.when((p > 0) & (n > 0), wins / (p * n)).alias("auc"),
     )
 
 
+def auc_by_score(df: DataFrame, scores: list[str], label: str, exact: bool = True, ranges: int = 64, bins: int = 1000) -> DataFrame:
+    """(feature, rows, auc) for each score column used alone; exact, or from at most ``bins`` ordered bins."""
+    counts = _score_counts(df, scores, label)
+    return _auc_from_counts(_bucketize(counts, ranges if exact else bins), within_bucket=exact)
+
+
 def exact_auc(df: DataFrame, score: str, label: str, ranges: int = 64) -> DataFrame:
     """One row (rows, auc): exact ROC AUC of ``score`` for label 1, NULL scores left out."""
-    return _auc_from_counts(_bucketize(_score_counts(df, score, label), ranges), within_bucket=True)
+    return auc_by_score(df, [score], label, True, ranges).select("rows", "auc")
 
 
 def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> DataFrame:
     """One row (rows, auc): ROC AUC with scores grouped into at most ``bins`` ordered bins (ties within a bin)."""
-    return _auc_from_counts(_bucketize(_score_counts(df, score, label), bins), within_bucket=False)
+    return auc_by_score(df, [score], label, False, bins=bins).select("rows", "auc")
 
 
 def classification_metrics(scored: DataFrame, model_name: str, label: str, prediction: str = "prediction", probability: str = "p1") -> DataFrame:

@@ -118,6 +118,15 @@ def with_weights(train: DataFrame, weights: DataFrame, label: str = LABEL, out:
     return train.join(F.broadcast(weights.select(label, F.col("weight").alias(out))), label, "left")
 
 
+def columns_by_type(df: DataFrame, exclude: tuple[str, ...] = (LABEL,)) -> tuple[list[str], list[str]]:
+    """(numeric, categorical) feature columns from the schema; decimals count as numeric."""
+    from pyspark.sql.types import NumericType, StringType
+
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
+    categorical = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in exclude]
+    return numeric, categorical
+
+
 def fill_category(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(MISSING_CATEGORY))
 

@@ -67,7 +67,12 @@ def build_slice(wh: Warehouse) -> DataFrame:
         "valor_parcela",
         "numero_parcela",
     )
-    rows = totals.join(receivables, totals.numero_nf == receivables.r_numero_nf, "left").drop("r_numero_nf")
+    # An invoice total without a number matches nothing; its join key is a
+    # hash of the row, flagged never to match, so such totals spread out.
+    spread = F.coalesce(F.col("numero_nf"), F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in totals.columns]).cast("string")))
+    receivables = receivables.withColumn("__r_null", F.lit(False))
+    cond = (spread == F.col("r_numero_nf")) & (F.col("numero_nf").isNull() == F.col("__r_null"))
+    rows = totals.join(receivables, cond, "left").drop("r_numero_nf", "__r_null")
     rows = attach(rows, wh.table("DimCliente"), "id_dim_cliente", "id_dim_cliente", ["cliente", "tipo_cliente"])
     rows = attach(rows, wh.table("DimSituacaoTitulo"), "id_dim_situacao", "id_dim_situacao", ["situacao_titulo"], small=True)
     rows = attach(

@@ -22,7 +22,7 @@ from armazem.plans.warehouse import Warehouse, fresh_warehouse, loaded_warehouse
 from armazem.session import new_run_folder
 from armazem.sources.extracts import Extracts
 from armazem.sources.staging import read_csv, write_csv
-from armazem.specs import LOAD_ORDER, SOURCES
+from armazem.specs import SOURCES
 from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W
 
 INCREMENTAL_CUTOFF = dt.datetime(2023, 1, 1)
@@ -120,9 +120,9 @@ def receivables_incremental_merge(wh: Warehouse, src: Extracts, cutoff: dt.datet
 
 
 def run_receivables_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both batches go into an empty receivables table; lookups use the snapshot's loaded dimensions."""
     src = Extracts(spark, source_dir)
-    wh = fresh_warehouse(spark, "incremental")
-    wh.refresh(src, LOAD_ORDER[:7])
+    wh = fresh_warehouse(spark, "incremental", lookups=loaded_warehouse(spark, source_dir))
     return receivables_incremental_merge(wh, src)
 
 

@@ -51,12 +51,8 @@ def rule_baseline_metrics(table: DataFrame, groups: list[str] = ["tipo_cliente",
 
 
 def univariate_auc(table: DataFrame, exact: bool = True) -> DataFrame:
-    """(feature, rows, auc) of each numeric feature used alone as a score."""
-    parts = []
-    for f in NUMERIC_FEATURES:
-        auc = evaluation.exact_auc(table, f, LABEL) if exact else evaluation.binned_auc(table, f, LABEL, bins=1000)
-        parts.append(auc.select(F.lit(f).alias("feature"), "rows", "auc"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """(feature, rows, auc) of each numeric feature used alone as a score, all features in one plan."""
+    return evaluation.auc_by_score(table, NUMERIC_FEATURES, LABEL, exact=exact, bins=1000)
 
 
 def ranked_importances(spark: SparkSession, run: TrainingRun) -> DataFrame:

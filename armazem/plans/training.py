@@ -111,8 +111,13 @@ def candidate(name: str, weight_sum: float, s: ModelSettings):
     raise ValueError(f"unknown model {name}")
 
 
-def fit_and_evaluate(run: TrainingRun, names: list[str], settings: ModelSettings | None = None) -> list[tuple]:
-    """Fit each named model on 'train', save it, score 'test'; return the metric rows."""
+def fit_and_evaluate(run: TrainingRun, names: list, settings: ModelSettings | None = None) -> list[tuple]:
+    """Fit each model on 'train', save it, score 'test'; return the metric rows.
+
+    A model is one of the three named candidates, or a ``(name, estimator,
+    uses_weights)`` tuple with any Spark ML classifier reading the
+    ``features`` column (and ``weight`` when ``uses_weights``).
+    """
     settings = settings or ModelSettings()
     train = run.split_part("train")
     test = run.split_part("test")
@@ -121,8 +126,12 @@ def fit_and_evaluate(run: TrainingRun, names: list[str], settings: ModelSettings
     weight_sum = float(weighted.agg(F.sum(models.WEIGHT)).first()[0] or 1.0)
     rows = []
     try:
-        for name in names:
-            estimator, uses_weights = candidate(name, weight_sum, settings)
+        for spec in names:
+            if isinstance(spec, tuple):
+                name, estimator, uses_weights = spec
+            else:
+                name = spec
+                estimator, uses_weights = candidate(name, weight_sum, settings)
             model = models.fit(weighted if uses_weights else weighted.drop(models.WEIGHT), estimator)
             models.save(model, run.model_path(name))
             # Score with the saved pipeline: the metrics describe what is served,

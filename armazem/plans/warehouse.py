@@ -50,12 +50,22 @@ class LoadReport:
 class Warehouse:
     """The ten warehouse tables under one root folder, and the loads that fill them."""
 
-    def __init__(self, spark: SparkSession, root: str, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        start: dt.date = CALENDAR_START,
+        end: dt.date = CALENDAR_END,
+        lookups: "Warehouse | None" = None,
+    ):
+        """``lookups`` is another warehouse whose dimensions serve key lookups
+        for tables this one has not loaded, e.g. to load a fact on its own."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = TableStore(spark, f"{self.root}/tables")
         self.start = start
         self.end = end
+        self.lookups = lookups
         self.reports: dict[str, LoadReport] = {}
 
     # -- access ------------------------------------------------------------------
@@ -68,6 +78,8 @@ class Warehouse:
     def keys(self, name: str) -> DataFrame:
         """The key column of a dimension, or an empty key set when it was never loaded."""
         spec = WAREHOUSE[name]
+        if self.lookups is not None and not self.store.exists(name):
+            return self.lookups.keys(name)
         return self.table_or_empty(name).select(*spec.key)
 
     # -- staging -----------------------------------------------------------------
@@ -110,8 +122,7 @@ class Warehouse:
         report = LoadReport(spec.name, rows_read=int(obs.get["rows"]), staged={"rows": path})
         if report.rows_read == 0:
             return self._empty(report, on_empty)
-        checks.check_unique(staged, list(spec.key), spec.name)
-        checks.check_columns(staged, spec)
+        checks.check_table(staged, spec, list(spec.key))
         for col, ref in spec.references.items():
             checks.check_references(staged, col, self.keys(ref), WAREHOUSE[ref].key[0], spec.name, ref)
         report.rows_accepted = report.rows_merged = int(staged_metrics["rows"])
@@ -165,18 +176,14 @@ class Warehouse:
         return self._merge(report, spec, rows)
 
     # -- fact loads ----------------------------------------------------------------
-    def _fact_checks(self, spec: TableSpec, rows: DataFrame, must_resolve: list[str]) -> None:
-        """Fail when a key without a ``-1`` member is unresolved, or a column rule breaks.
+    def _fact_checks(self, spec: TableSpec, rows: DataFrame, must_resolve: list[str], key: list[str] | None = None) -> None:
+        """Fail on a repeated ``key``, a key without a ``-1`` member left unresolved, or a broken column rule.
 
         Looked-up keys hold either a dimension key or ``-1``, so once no
         ``-1`` is left every foreign key is satisfied without another join.
         """
         unresolved = [(k, "resolved", F.col(k) == F.lit(UNRESOLVED)) for k in must_resolve]
-        rules = checks.column_rules(spec) + unresolved
-        row = rows.agg(*[F.count_if(p).alias(f"r{i}") for i, (_, _, p) in enumerate(rules)]).first()
-        broken = [f"{c} {r}: {row[f'r{i}']}" for i, (c, r, _) in enumerate(rules) if row[f"r{i}"]]
-        if broken:
-            raise checks.LoadError(f"{spec.name}: {'; '.join(broken)}")
+        checks.check_table(rows, spec, key, unresolved)
 
     def load_fact_sales(self, src: Extracts, invoices: DataFrame | None = None, lines: DataFrame | None = None) -> LoadReport:
         """FatoVenda: one row per accepted invoice line, merged on ``chave_negocio``."""
@@ -200,8 +207,7 @@ class Warehouse:
         if report.rows_read == 0:
             return self._empty(report, "skip")
         ok = staged.filter(accepted(required))
-        self._fact_checks(spec, ok, facts.SALES_MUST_RESOLVE)
-        checks.check_unique(ok.select("chave_negocio"), ["chave_negocio"], spec.name)
+        self._fact_checks(spec, ok, facts.SALES_MUST_RESOLVE, ["chave_negocio"])
         report.rows_merged = report.rows_accepted
         return self._merge(report, spec, ok)
 
@@ -271,8 +277,7 @@ class Warehouse:
         staged, m, path = self.stage(spec.conform(batch), f"{name}_batch", {"rows": F.count(F.lit(1))})
         report = LoadReport(name, rows_read=int(m["rows"]), staged={"rows": path})
         report.rows_accepted = report.rows_merged = report.rows_read
-        checks.check_unique(staged, list(spec.key), name)
-        checks.check_columns(staged, spec)
+        checks.check_table(staged, spec, list(spec.key))
         return self._merge(report, spec, staged)
 
     # -- the whole refresh ---------------------------------------------------------
@@ -323,6 +328,6 @@ def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return wh
 
 
-def fresh_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
+def fresh_warehouse(spark: SparkSession, label: str = "warehouse", lookups: Warehouse | None = None) -> Warehouse:
     """An empty warehouse in a new folder of the shared work area."""
-    return Warehouse(spark, new_run_folder(spark, label))
+    return Warehouse(spark, new_run_folder(spark, label), lookups=lookups)
