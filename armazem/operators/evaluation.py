@@ -10,6 +10,7 @@ no single task orders all scores.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,37 +18,33 @@ METRICS = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
 METRICS_DDL = "model_name string, accuracy double, precision double, recall double, f1_score double, roc_auc double"
 
 
-def _score_counts(df: DataFrame, scores: list[str], label: str) -> DataFrame:
-    """(feature, score, pos, neg): rows per distinct score of each score column, NULL scores left out."""
-    stacked = df.select(
-        F.col(label).alias("y"),
-        F.explode(F.array(*[F.struct(F.lit(s).alias("feature"), F.col(s).cast("double").alias("score")) for s in scores])).alias("s"),
-    ).select("y", "s.feature", "s.score")
-    return stacked.filter(F.col("score").isNotNull()).groupBy("feature", "score").agg(
-        F.count_if(F.col("y") == 1).cast("double").alias("pos"), F.count_if(F.col("y") != 1).cast("double").alias("neg")
-    )
-
+def _bucketed_scores(df: DataFrame, scores: list[str], label: str, ranges: int) -> DataFrame:
+    """(y, feature, score, bucket) per row and score column, NULL scores left out.
 
-def _bucketize(counts: DataFrame, ranges: int) -> DataFrame:
-    """Add ``bucket``: the index of the order-preserving score range of the score within its feature.
-
-    Range bounds are approximate quantiles of the distinct scores, one
-    small array per feature; only those arrays reach the driver.
+    ``bucket`` numbers order-preserving score ranges whose edges are
+    approximate row quantiles of each score, from one aggregate; only those
+    edge arrays reach the driver.  Bucketing is a binary search on the
+    executors.
     """
+    wide = df.select(F.col(label).alias("y"), *[F.col(s).cast("double").alias(s) for s in scores])
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = counts.groupBy("feature").agg(F.percentile_approx("score", probs, 10000).alias("b")).collect()
-    bucket = None
-    for row in bounds:
-        edges = F.array(*[F.lit(float(b)) for b in sorted(set(row["b"] or []))])
-        index = F.size(F.filter(edges, lambda e: e < F.col("score")))
-        bucket = F.when(F.col("feature") == row["feature"], index) if bucket is None else bucket.when(F.col("feature") == row["feature"], index)
-    return counts.withColumn("bucket", bucket if bucket is not None else F.lit(0))
+    edges = wide.agg(*[F.percentile_approx(s, probs, 10000).alias(s) for s in scores]).first()
+    splits = [[float("-inf"), *sorted(set(float(e) for e in (edges[s] or []))), float("inf")] for s in scores]
+    filled = wide.select("y", *scores, *[F.coalesce(F.col(s), F.lit(0.0)).alias(f"__in_{s}") for s in scores])
+    bucketizer = Bucketizer(
+        splitsArray=splits, inputCols=[f"__in_{s}" for s in scores], outputCols=[f"__b_{s}" for s in scores], handleInvalid="keep"
+    )
+    stacked = bucketizer.transform(filled).select(
+        "y",
+        F.explode(
+            F.array(*[F.struct(F.lit(s).alias("feature"), F.col(s).alias("score"), F.col(f"__b_{s}").alias("bucket")) for s in scores])
+        ).alias("s"),
+    )
+    return stacked.select("y", "s.feature", "s.score", "s.bucket").filter(F.col("score").isNotNull())
 
 
 def _auc_from_counts(b: DataFrame, within_bucket: bool) -> DataFrame:
-    """(feature, rows, auc) from bucketed per-score counts."""
-    if not within_bucket:
-        b = b.groupBy("feature", "bucket").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    """(feature, rows, auc) from per-(feature, bucket[, score]) positive and negative counts."""
     totals = b.groupBy("feature", "bucket").agg(F.sum("neg").alias("nb"))
     # One row per (feature, score range): a bounded table.
     before = Window.partitionBy("feature").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,13 +63,23 @@ def _auc_from_counts(b: DataFrame, within_bucket: bool) -> DataFrame:
     )
 
 
-def auc_by_score(df: DataFrame, scores: list[str], label: str, exact: bool = True, ranges: int = 64, bins: int = 1000) -> DataFrame:
-    """(feature, rows, auc) for each score column used alone; exact, or from at most ``bins`` ordered bins."""
-    counts = _score_counts(df, scores, label)
-    return _auc_from_counts(_bucketize(counts, ranges if exact else bins), within_bucket=exact)
+def auc_by_score(df: DataFrame, scores: list[str], label: str, exact: bool = True, ranges: int = 1024, bins: int = 1000) -> DataFrame:
+    """(feature, rows, auc) for each score column used alone; exact, or from at most ``bins`` ordered bins.
+
+    Exact: rows are aggregated per distinct score inside each range, and
+    the running count of lower negatives is taken within the range plus the
+    range's offset.  Binned: rows are aggregated per bin and ties within a
+    bin count one half.
+    """
+    rows = _bucketed_scores(df, scores, label, ranges if exact else bins)
+    keys = ["feature", "bucket", "score"] if exact else ["feature", "bucket"]
+    counts = rows.groupBy(*keys).agg(
+        F.count_if(F.col("y") == 1).cast("double").alias("pos"), F.count_if(F.col("y") != 1).cast("double").alias("neg")
+    )
+    return _auc_from_counts(counts, within_bucket=exact)
 
 
-def exact_auc(df: DataFrame, score: str, label: str, ranges: int = 64) -> DataFrame:
+def exact_auc(df: DataFrame, score: str, label: str, ranges: int = 1024) -> DataFrame:
     """One row (rows, auc): exact ROC AUC of ``score`` for label 1, NULL scores left out."""
     return auc_by_score(df, [score], label, True, ranges).select("rows", "auc")
 

@@ -3,9 +3,9 @@
 The next purchase of a row is found without a window over a whole
 customer: a customer's distinct purchase days are few (bounded by the date
 span, whatever the data size), so the next *day* comes from a window over
-(customer, day) pairs, and the next *row* on the same day from a window
-over one (customer, day) group.  A customer holding a large share of the
-rows is thereby spread over all its days.
+distinct (customer, day) pairs, and whether a row has a later row on the
+same day from an aggregate per (customer, day).  A customer, or a single
+customer-day, holding a large share of the rows never meets in one task.
 """
 
 from __future__ import annotations
@@ -36,15 +36,21 @@ def next_purchase_row_grain(df: DataFrame, entity: str, day: str, tiebreak: list
     """``out``: ``day`` of the entity's next row ordered by (day, *tiebreak), NULLs last.
 
     A row followed by another row on the same day gets that day (gap 0);
-    the last row of a day gets the entity's next day.  Rows tied on every
-    ordering column may swap which of them is last.
+    the last row of a day gets the entity's next day.  The last row of each
+    (entity, day) is found by a hash aggregate of the maximum ordering key,
+    so even a single entity-day holding a large share of the rows is never
+    ordered in one task.  Rows tied on every ordering column are told apart
+    by a row id taken at the scan, which decides which of them is last; pass
+    a stored table so the id is stable.
     """
-    in_day = Window.partitionBy(entity, day).orderBy(*[F.col(c).asc_nulls_last() for c in tiebreak])
-    marked = df.withColumn("__has_next_in_day", F.lead(F.lit(True)).over(in_day).isNotNull())
-    nxt = next_day(df, entity, day)
-    joined = marked.join(nxt, [entity, day], "left")
-    value = F.when(F.col("__has_next_in_day"), F.col(day)).otherwise(F.col("__next_day"))
-    return joined.withColumn(out, value).drop("__has_next_in_day", "__next_day")
+    rid = "__rid"
+    order = F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in tiebreak], F.col(rid).alias(rid))
+    rows = df.withColumn(rid, F.monotonically_increasing_id())
+    last = rows.filter(F.col(day).isNotNull()).groupBy(entity, day).agg(F.max(order)[rid].alias("__last_rid"))
+    last = last.withColumn("__next_day", F.lead(day).over(Window.partitionBy(entity).orderBy(day)))
+    joined = rows.join(last, [entity, day], "left")
+    value = F.when(F.col(rid) == F.col("__last_rid"), F.col("__next_day")).otherwise(F.col(day))
+    return joined.withColumn(out, value).drop(rid, "__last_rid", "__next_day")
 
 
 def label_within(df: DataFrame, day: str, next_col: str, horizon: int = 90, gap_col: str = "dias_para_proxima_compra", label: str = LABEL) -> DataFrame:
@@ -76,8 +82,8 @@ def repurchase_labels(slice_rows: DataFrame, grain: str = "row", horizon: int =
     """Label every slice row with its customer's next purchase.
 
     ``grain="row"`` looks at the next slice row, so every receivable but the
-    last of one invoice sees a gap of 0 (the labelling the project's model
-    was trained with).  ``grain="day"`` looks at the next distinct purchase
+    last of one invoice sees a gap of 0 (the labelling the production model
+    is trained with).  ``grain="day"`` looks at the next distinct purchase
     date, so instalments of one invoice never label each other.
     """
     if grain == "row":

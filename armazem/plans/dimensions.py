@@ -2,9 +2,9 @@
 
 Each dimension has an input (the source rows that enter its load, counted
 as rows read) and a cleaning step.  Cleaning collapses rows repeated
-exactly *before* trimming text with ``strip_edges``, as the source
-system's loads do: two rows that differ only in padding survive as two
-rows of one id, and the load then fails on the repeated key.
+exactly *before* trimming text with ``strip_edges``: two rows that
+differ only in padding survive as two rows of one id, and the load then
+fails on the repeated key.
 """
 
 from __future__ import annotations

@@ -123,6 +123,23 @@ def approx_days_to_receive_quantiles(receivables: DataFrame, accuracy: int = 100
     )
 
 
+def collection_rate_by_due_month(receivables: DataFrame) -> DataFrame:
+    """Per (year, month) of the due date: receivables due, how many and how much were received, and the shares."""
+    got = F.col("id_dim_tempo_recebimento").isNotNull()
+    due = key_to_date("id_dim_tempo_vencimento")
+    per = receivables.groupBy(F.year(due).alias("ano"), F.month(due).alias("mes")).agg(
+        F.count(F.lit(1)).alias("due"),
+        F.count_if(got).alias("received"),
+        _zero_money(F.sum("valor_atual")).cast("decimal(28,2)").alias("amount_due"),
+        _zero_money(F.sum(F.when(got, F.col("valor_atual")))).cast("decimal(28,2)").alias("amount_received"),
+    )
+    return per.select(
+        "ano", "mes", "due", "received", (F.col("received") / F.col("due")).cast("double").alias("received_share"),
+        "amount_due", "amount_received",
+        F.try_divide(F.col("amount_received").cast("double"), F.col("amount_due").cast("double")).alias("amount_share"),
+    )
+
+
 # -- jobs over one source snapshot -------------------------------------------------
 
 
@@ -152,6 +169,10 @@ def run_late_payment_customers(spark: SparkSession, source_dir: str) -> DataFram
     return late_payment_customers(loaded_warehouse(spark, source_dir).table("FatoContasAReceber"))
 
 
+def run_collection_rate_by_due_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return collection_rate_by_due_month(loaded_warehouse(spark, source_dir).table("FatoContasAReceber"))
+
+
 def run_approx_days_to_receive_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_days_to_receive_quantiles(loaded_warehouse(spark, source_dir).table("FatoContasAReceber"))
 
@@ -198,3 +219,9 @@ PAYABLES_STATUS_COUNTS_SQL = _W + """
 , cur AS (SELECT * FROM (SELECT DISTINCT * FROM conta_pagar) QUALIFY row_number() OVER (PARTITION BY id ORDER BY atualizado_em DESC) = 1)
 SELECT cur.id_situacao, s.situacao_titulo, count(*) AS payables, sum(cur.valor_atual) AS balance
 FROM cur LEFT JOIN dim_situacao s ON cur.id_situacao = s.id_dim_situacao GROUP BY 1, 2"""
+COLLECTION_RATE_BY_DUE_MONTH_SQL = _W + f"""
+SELECT year(due) AS ano, month(due) AS mes, count(*) AS due, count(got) AS received, count(got)::DOUBLE / count(*) AS received_share,
+       coalesce(sum(valor_atual), 0) AS amount_due, coalesce(sum(valor_atual) FILTER (WHERE got IS NOT NULL), 0) AS amount_received,
+       CASE WHEN coalesce(sum(valor_atual), 0) <> 0
+            THEN coalesce(sum(valor_atual) FILTER (WHERE got IS NOT NULL), 0)::DOUBLE / sum(valor_atual)::DOUBLE END AS amount_share
+FROM {_R} GROUP BY 1, 2"""

@@ -29,7 +29,7 @@ BEST_TABLE = "BestModel"
 
 @dataclass
 class ModelSettings:
-    """Sizes of the three candidates; the defaults are the project's documented settings."""
+    """Sizes of the three candidates; the defaults are the production settings."""
 
     lr_max_iter: int = 1000
     rf_trees: int = 150

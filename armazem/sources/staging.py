@@ -1,7 +1,7 @@
 """CSV staging files that round-trip every value.
 
-Loads stage their raw and transformed rows as CSV with a header, as the
-source system's operators expect to inspect them.  The options below keep
+Loads stage their raw and transformed rows as CSV with a header, so
+operators can inspect them.  The options below keep
 NULL apart from '' (NULL is an empty unquoted field, '' is ``""``), keep
 leading and trailing spaces, keep quotes, commas and line breaks inside
 quoted fields, and write timestamps to the microsecond.  Files are always

@@ -36,3 +36,18 @@ def test_vocabulary_orders_by_code_point_with_missing_level(spark):
         ("situacao_titulo", "Z", 0), ("situacao_titulo", "__missing__", 1), ("situacao_titulo", "z", 2),
         ("tipo_cliente", "B", 0), ("tipo_cliente", "a", 1), ("tipo_cliente", "b", 2),
     ]
+
+
+def test_row_grain_with_exact_copies_marks_one_copy_last(spark):
+    day1, day2 = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    rows = [_row("A", day1, 1), _row("A", day1, 1), _row("A", day1, 1), _row("B", day2, 1)]
+    df = spark.createDataFrame(rows, SLICE_DDL).repartition(3)
+    gaps = sorted((r.numero_nf, r.dias_para_proxima_compra) for r in repurchase_labels(df, "row").collect() if r.numero_nf == "A")
+    assert gaps == [("A", 0), ("A", 0), ("A", 31)]
+
+
+def test_row_grain_orders_missing_values_last(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [_row("A", day, None), _row("A", day, 2), _row("B", dt.date(2024, 1, 11), 1)]
+    out = {(r.numero_nf, r.numero_parcela): r.dias_para_proxima_compra for r in repurchase_labels(spark.createDataFrame(rows, SLICE_DDL), "row").collect()}
+    assert out == {("A", 2): 0, ("A", None): 10, ("B", 1): None}
