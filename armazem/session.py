@@ -34,23 +34,24 @@ def build_session(app_name: str = "armazem", master: str | None = None, conf: di
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for staging, tables and checkpoints.
 
     Reads ``spark.checkpoint.dir``.  When it is unset and the session is
-    local, a fresh folder is created and registered as the checkpoint
-    folder; on a cluster an unset value is an error, because a folder on one
-    machine is invisible to the executors.
+    local, a fresh folder is created once per application and registered as
+    the checkpoint folder; on a cluster an unset value is an error, because a
+    folder on one machine is invisible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="armazem-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -10,8 +9,6 @@ from armazem.session import build_session
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
     session = build_session("armazem-tests", master="local[4]", conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="armazem-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
