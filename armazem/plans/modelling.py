@@ -30,12 +30,13 @@ def labels(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
     return features.repurchase_labels(_slice(spark, source_dir), grain=grain)
 
 
-def trained(spark: SparkSession, source_dir: str, settings: ModelSettings | None = None) -> TrainingRun:
-    """The training run of ``source_dir`` in this application, training on first use."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+def trained(spark: SparkSession, source_dir: str, settings: ModelSettings | None = None, grain: str = "row") -> TrainingRun:
+    """The training run of ``source_dir`` (labels of ``grain``) in this application, training on first use."""
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/")) + (() if grain == "row" else (grain,))
     run = _RUNS.get(key)
     if run is None:
-        run = train_repurchase_models(spark, _slice(spark, source_dir), new_run_folder(spark, "training"), settings=settings)
+        root = new_run_folder(spark, "training" if grain == "row" else f"training-{grain}")
+        run = train_repurchase_models(spark, _slice(spark, source_dir), root, settings=settings, grain=grain)
         _RUNS[key] = run
     return run
 
@@ -134,6 +135,11 @@ def run_train_repurchase_models(spark, source_dir):
     return _metrics(spark, source_dir).orderBy("ordinal").drop("ordinal")
 
 
+def run_repurchase_models_day_grain(spark, source_dir):
+    """The three classifiers trained and compared on day-grain labels, one metrics row each."""
+    return trained(spark, source_dir, grain="day").metrics().orderBy("ordinal").drop("ordinal")
+
+
 def run_logistic_regression_repurchase(spark, source_dir):
     return _metrics(spark, source_dir).filter(F.col("model_name") == "logistic_regression").drop("ordinal")
 

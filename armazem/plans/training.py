@@ -91,10 +91,12 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(evaluation.METRICS_DDL + ", ordinal int").json(path)
 
 
-def prepare_training(spark: SparkSession, slice_rows: DataFrame, root: str, seed: int = 42, test_share: float = 0.25) -> TrainingRun:
-    """Write the training table and its exact stratified split under ``root``."""
+def prepare_training(
+    spark: SparkSession, slice_rows: DataFrame, root: str, seed: int = 42, test_share: float = 0.25, grain: str = "row"
+) -> TrainingRun:
+    """Write the training table (labels of ``grain``) and its exact stratified split under ``root``."""
     run = TrainingRun(spark, root)
-    table = features.training_table(features.repurchase_labels(slice_rows, grain="row"))
+    table = features.training_table(features.repurchase_labels(slice_rows, grain=grain))
     run.store.write(TRAINING_TABLE, table)
     split = stratified_split(run.training_table(), LABEL, test_share=test_share, seed=seed)
     run.store.write(SPLIT_TABLE, split, partition_by=["split"])
@@ -163,10 +165,15 @@ MODELS_RANK = {name: i for i, name in enumerate(models.MODEL_ORDER)}
 
 
 def train_repurchase_models(
-    spark: SparkSession, slice_rows: DataFrame, root: str, names: list[str] | None = None, settings: ModelSettings | None = None
+    spark: SparkSession,
+    slice_rows: DataFrame,
+    root: str,
+    names: list[str] | None = None,
+    settings: ModelSettings | None = None,
+    grain: str = "row",
 ) -> TrainingRun:
-    """The whole job over one slice."""
-    run = prepare_training(spark, slice_rows, root, seed=(settings or ModelSettings()).seed)
+    """The whole job over one slice; ``grain="day"`` trains on labels that instalments cannot leak."""
+    run = prepare_training(spark, slice_rows, root, seed=(settings or ModelSettings()).seed, grain=grain)
     return record(run, fit_and_evaluate(run, names or models.MODEL_ORDER, settings))
 
 
