@@ -150,3 +150,50 @@ def test_slice_totals_and_missing_receivable(spark):
     assert {(r.ano, r.mes) for r in rows} == {(2024, 1)}
     month = wh.store.read("SliceAnalitico").filter((F.col("ano") == 2024) & (F.col("mes") == 1))
     assert "PartitionFilters" in month._jdf.queryExecution().executedPlan().toString() or month.count() == 3
+
+
+def test_incremental_receivables_equal_one_full_load_and_rerun_changes_nothing(spark):
+    from armazem.plans.loads import receivables_incremental_merge
+
+    t = base_tables()
+    t["parcela"] = [(50, 1, 1, decimal.Decimal("5.00")), (51, 1, 2, decimal.Decimal("5.00"))]
+    t["conta_receber"] = [
+        (500, 50, 2, 1, None, decimal.Decimal("5.00"), D(2024, 2, 1), None, D(2022, 6, 1)),
+        (500, 50, 1, 1, None, decimal.Decimal("5.10"), D(2024, 2, 1), D(2024, 2, 3), D(2023, 6, 1)),
+        (501, 51, 2, 1, None, decimal.Decimal("5.00"), D(2024, 3, 1), None, D(2022, 6, 1)),
+        (501, 51, None, 1, None, decimal.Decimal("9.99"), D(2024, 3, 1), None, D(2023, 6, 1)),
+    ]
+    full = load(spark, t)
+    src = Extracts(spark, write_snapshot(spark, t))
+    wh = fresh_warehouse(spark, "test-incremental", lookups=full)
+    merged = sorted(receivables_incremental_merge(wh, src).collect())
+    assert merged == sorted(full.table("FatoContasAReceber").collect())
+    assert {r.id_dim_conta_receber: r.valor_atual for r in merged} == {500: decimal.Decimal("5.10"), 501: decimal.Decimal("5.00")}
+    later = src.conta_receber.filter(F.col("atualizado_em") >= F.lit(dt.datetime(2023, 1, 1)))
+    wh.load_fact_receivables(src, receivables=later)
+    assert sorted(wh.table("FatoContasAReceber").collect()) == merged
+
+
+def test_stopped_load_leaves_table_unchanged_and_rerun_matches(spark):
+    t = base_tables()
+    wh = load(spark, t)
+    before = sorted(wh.table("FatoVenda").collect())
+    write = wh.store.write
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stopped")
+
+    src = Extracts(spark, write_snapshot(spark, t))
+
+    def stopping_write(table, df, *args, **kwargs):
+        if table == "FatoVenda":
+            kwargs["check"] = stop
+        return write(table, df, *args, **kwargs)
+
+    wh.store.write = stopping_write
+    with pytest.raises(RuntimeError):
+        wh.load_fact_sales(src)
+    wh.store.write = write
+    assert sorted(wh.table("FatoVenda").collect()) == before
+    wh.refresh(src)
+    assert sorted(wh.table("FatoVenda").collect()) == before
