@@ -36,3 +36,18 @@ def test_date_keys_and_calendar(spark):
     leap = cal.filter(F.col("id_dim_tempo") == 20240229).first()
     assert (leap.ano, leap.mes, leap.dia, leap.trimestre) == (2024, 2, 29, 1)
     assert cal.select(date_key("data")).subtract(cal.select("id_dim_tempo")).count() == 0
+
+
+def test_to_text_keeps_null_unless_a_token_is_given(spark):
+    from armazem.functions import to_text
+
+    df = spark.createDataFrame([(7,), (None,)], "x bigint")
+    assert [r[0] for r in df.select(to_text("x")).collect()] == ["7", None]
+    assert [r[0] for r in df.select(to_text("x", "None")).collect()] == ["7", "None"]
+
+
+def test_columns_by_type_counts_decimals_as_numeric(spark):
+    from armazem.operators.features import columns_by_type
+
+    df = spark.createDataFrame([], "a decimal(18,2), b bigint, c string, target_recompra_90d int, d date")
+    assert columns_by_type(df) == (["a", "b"], ["c"])
