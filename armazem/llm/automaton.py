@@ -57,43 +57,44 @@ def compile_lexicon(entries: Iterable[tuple[bytes, bytes]]) -> bytes:
     close(0)
     root = settle(root)
 
-    first = np.cumsum([0, *[len(node.edges) for node in nodes]])
-    labels, targets, before = [], [], []
+    keys, targets, before = [], [], []
     for node in nodes:
         count = int(node.final)
         for label, child in node.edges.items():
-            labels.append(label)
+            keys.append(node.number << 8 | label)
             targets.append(child.number)
             before.append(count)
             count += child.words
     ends = np.cumsum([0, *map(len, outputs)])
-    numbers = [first, targets, before, [node.final for node in nodes], ends]
-    header = np.array([root.number, len(labels), sum(ends[-1:]), *map(len, numbers)], np.int32)
-    return header.tobytes() + b"".join(np.array(x, np.int32).tobytes() for x in numbers) + bytes(labels) + b"".join(outputs)
+    tables = [keys, targets, before, [node.final for node in nodes], ends]
+    header = np.array([root.number, *map(len, tables)], np.int64)
+    return b"".join([header.tobytes(), *[np.array(x, np.int64).tobytes() for x in tables], *outputs])
 
 
 class Lexicon:
     """Looks words up in a compiled buffer, such as a memory map."""
 
     def __init__(self, buffer):
-        view = memoryview(buffer)
-        self.root, labels, _, *sizes = view[:32].cast("i")
-        at, parts = 32, []
+        self.buffer = buffer
+        self.root, *sizes = np.frombuffer(buffer, np.int64, 6).tolist()
+        at, tables = 48, []
         for size in sizes:
-            parts.append(view[at : at + 4 * size].cast("i"))
-            at += 4 * size
-        self.first, self.targets, self.before, self.final, self.ends = parts
-        self.buffer, self.labels, self.outputs = buffer, at, at + labels
-
-    def get(self, word: bytes) -> bytes | None:
-        """The word's output, or None if the lexicon lacks the word."""
-        state, number, labels = self.root, 0, self.labels
-        for i in range(len(word)):
-            edge = self.buffer.find(word[i : i + 1], labels + self.first[state], labels + self.first[state + 1])
-            if edge < 0:
-                return None
-            number += self.before[edge - labels]
-            state = self.targets[edge - labels]
-        if not self.final[state]:
-            return None
-        return self.buffer[self.outputs + self.ends[number] : self.outputs + self.ends[number + 1]]
+            tables.append(np.frombuffer(buffer, np.int64, size, at))
+            at += 8 * size
+        self.keys, self.targets, self.before, self.final, self.ends = tables
+        self.outputs = at
+
+    def find(self, words: np.ndarray, lengths: np.ndarray) -> list[bytes | None]:
+        """The output of each word, a row of bytes of the given length; None for words the lexicon lacks."""
+        if not len(self.keys):
+            return [None] * len(words)
+        state, number = np.full(len(words), self.root), np.zeros(len(words), np.int64)
+        for i in range(words.shape[1]):
+            rows = np.flatnonzero((lengths > i) & (state >= 0))
+            key = state[rows] << 8 | words[rows, i]
+            edge = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            number[rows] += self.before[edge]
+            state[rows] = np.where(self.keys[edge] == key, self.targets[edge], -1)
+        known = (state >= 0) & (self.final[state] == 1)
+        ends = self.ends + self.outputs
+        return [self.buffer[ends[n] : ends[n + 1]] if found else None for found, n in zip(known.tolist(), number.tolist(), strict=True)]
