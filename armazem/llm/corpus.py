@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Odd, so that it has an inverse modulo 2**64.
@@ -117,3 +117,21 @@ def spaced_words(fold_case: bool) -> Words:
     inside = np.ones(256, bool)
     inside[[0x20, *range(0x09, 0x0E)]] = False
     return Words(inside, fold_case)
+
+
+def matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """Matches of a pattern from left to right: an array of (start, end, value), counted in code points.
+
+    `value` is the wanted group.  The pattern must not match an empty string.
+    """
+    found, values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"), values.alias("value"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+
+    def add(done: Column, part: Column) -> Column:
+        first = done["at"] + F.length(part["gap"])
+        last = first + F.coalesce(F.length(part["found"]), F.lit(0))
+        span = F.struct(first.alias("start"), last.alias("end"), part["value"].alias("value"))
+        return F.struct(last.alias("at"), F.when(part["found"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], span)).alias("spans"))
+
+    return F.when(F.coalesce(text.rlike(pattern), F.lit(False)), F.aggregate(parts, start, add, lambda done: done["spans"])).otherwise(start["spans"])

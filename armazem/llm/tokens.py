@@ -28,8 +28,8 @@ from armazem.llm.automaton import Lexicon, compile_lexicon
 from armazem.llm.corpus import mix, read_table, whole_text
 from armazem.session import new_run_folder
 
-#: Frequent pieces whose words are compiled into the automaton: a few megabytes.
-LEXICON_WORDS = 50_000
+#: A piece is frequent if it makes up at least one part in so many of the corpus; there cannot be more such pieces.
+LEXICON_PIECES = 50_000
 #: Words, and pieces of text, whose ids a Python worker remembers; it meets frequent ones early.
 REMEMBERED_WORDS = 250_000
 #: How byte-level BPE cuts a text into words.
@@ -223,7 +223,9 @@ def count_pieces(docs: DataFrame) -> DataFrame:
 def publish_lexicon(docs: DataFrame, vocabulary: Vocabulary) -> str:
     """Compile the corpus's most frequent words and hand the file to all executors; returns its name."""
     spark = docs.sparkSession
-    frequent = count_pieces(docs).where(F.length("piece") <= Encoder.SHORT).orderBy(F.desc("n"), "piece").limit(LEXICON_WORDS).collect()
+    size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    often = (F.octet_length("piece") + 1) * F.col("n") * LEXICON_PIECES >= size
+    frequent = count_pieces(docs).where(often & (F.length("piece") <= Encoder.SHORT)).collect()
     words = sorted({word.encode() for row in frequent for word in regex.findall(WORD, f" {row.piece}")})
     data = compile_lexicon((word, np.array(vocabulary.merge(word), "<u4").tobytes()) for word in words)
     name = f"lexicon-{uuid.uuid4().hex}.bin"

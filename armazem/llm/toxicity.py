@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from armazem.llm.corpus import Words, read_table, text_bytes, whole_text
 
 #: Labelled documents that the models are fitted on, chosen by a hash of their id.
-FIT_ROWS = 10_000
-#: A term is a word or its first 4, 6 or 8 bytes, known by 24 bits of its hash.
+FIT_ROWS = 6_000
+#: A term is a word or its first 4, 6 or 8 bytes, known by 22 bits of its hash.
 STEM_BYTES = (4, 6, 8)
-TERM_BITS = 24
+TERM_BITS = 22
 #: Stems are found if they occur in so many toxic texts, at least so often among all, with so large a likelihood ratio.
 STEM_TEXTS, STEM_SHARE, STEM_RATIO, MOST_STEMS = 5, 0.4, 20.0, 300
 #: Insults and contempt in English, German, French and Spanish; each word votes on its own.
@@ -63,10 +63,10 @@ def terms(text: np.ndarray) -> np.ndarray:
 LEXICON_TERMS = np.unique(terms(np.frombuffer(" ".join(LEXICON).encode(), np.uint8))[0])
 
 
-def find_stems(rows: np.ndarray, found: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Terms that go with toxicity; `found` holds the distinct terms of text number `rows`."""
+def find_stems(counts: np.ndarray, found: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Terms that go with toxicity; `found` holds the distinct terms of each text in turn, `counts` how many it has."""
     seen = np.bincount(found, minlength=1 << TERM_BITS)
-    bad = np.bincount(found[toxic[rows] == 1], minlength=1 << TERM_BITS)
+    bad = np.bincount(found[np.repeat(toxic == 1, counts)], minlength=1 << TERM_BITS)
     term = np.flatnonzero((bad >= STEM_TEXTS) & (bad >= STEM_SHARE * seen))
     base, bad, seen = toxic.mean(), bad[term], seen[term]
     good = seen - bad
@@ -179,8 +179,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
     table = texts.mapInArrow(describe, "toxic double, terms array<int>").toArrow()
     toxic, found = table["toxic"].to_numpy().astype(float), table["terms"].combine_chunks()
     known = bool(len(toxic)) and 0 < np.nanmean(np.append(toxic, 0)) and not np.isnan(toxic).any()
-    rows = np.repeat(np.arange(len(toxic)), np.diff(found.offsets.to_numpy()))
-    voters = Voters(find_stems(rows, found.flatten().to_numpy(), toxic) if known else np.empty(0, np.int64))
+    voters = Voters(find_stems(np.diff(found.offsets.to_numpy()), found.flatten().to_numpy(), toxic) if known else np.empty(0, np.int64))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
