@@ -29,6 +29,8 @@ from armazem.session import work_root
 
 WINDOW = 50
 ANCHOR = 25
+#: Stands for a missing doc_id.
+NO_ID = -(1 << 63)
 WORDS = spaced_words(fold_case=False)
 BYTES = np.random.Generator(np.random.PCG64(12)).integers(1, 1 << 63, 256, np.uint64)
 Units = Callable[[np.ndarray], np.ndarray]
@@ -94,8 +96,8 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
     Documents without any are left out, and so are rows without a doc_id.
     """
     work_root(docs.sparkSession)
-    docs = docs.where("doc_id is not null").select("doc_id", whole_text().alias("text"))
-    found = docs.mapInArrow(_find_runs(units), "doc_id bigint, anchor bigint, content bigint, start int, n int")
+    docs = _keyed(docs)
+    found = docs.where(F.col("doc_id") != NO_ID).mapInArrow(_find_runs(units), "doc_id bigint, anchor bigint, content bigint, start int, n int")
     firsts = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     anchors = firsts.groupBy("anchor").agg((F.count("*") > 1).alias("split"), F.min("first").alias("least"), F.max("last").alias("most")).where("least < most").select("anchor", "split")
     shared = found.join(firsts.join(anchors, "anchor").select("anchor", "content", "first", "split"), ["anchor", "content"])
@@ -140,8 +142,14 @@ def _strip_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(list(x), kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Ids and texts without nulls, so that all joins with the texts share one shuffle of them."""
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), whole_text().alias("text"))
+
+
 def _with_gone(docs: DataFrame, units: Units) -> DataFrame:
-    return docs.select("doc_id", whole_text().alias("text")).join(repeated_windows(docs, units), "doc_id", "left")
+    rows = _keyed(docs).join(repeated_windows(docs, units), "doc_id", "left")
+    return rows.select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "text", "gone")
 
 
 def drop_repeated_words(docs: DataFrame) -> DataFrame:
