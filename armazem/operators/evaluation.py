@@ -29,7 +29,7 @@ def _bucketed_scores(df: DataFrame, scores: list[str], label: str, ranges: int)
     wide = df.select(F.col(label).alias("y"), *[F.col(s).cast("double").alias(s) for s in scores])
     probs = [i / ranges for i in range(1, ranges)]
     edges = wide.agg(*[F.percentile_approx(s, probs, 10000).alias(s) for s in scores]).first()
-    splits = [[float("-inf"), *sorted(set(float(e) for e in (edges[s] or []))), float("inf")] for s in scores]
+    splits = [[float("-inf"), *sorted({float(e) for e in edges[s] or [0.0]}), float("inf")] for s in scores]
     filled = wide.select("y", *scores, *[F.coalesce(F.col(s), F.lit(0.0)).alias(f"__in_{s}") for s in scores])
     bucketizer = Bucketizer(
         splitsArray=splits, inputCols=[f"__in_{s}" for s in scores], outputCols=[f"__b_{s}" for s in scores], handleInvalid="keep"
@@ -76,7 +76,10 @@ def auc_by_score(df: DataFrame, scores: list[str], label: str, exact: bool = Tru
     counts = rows.groupBy(*keys).agg(
         F.count_if(F.col("y") == 1).cast("double").alias("pos"), F.count_if(F.col("y") != 1).cast("double").alias("neg")
     )
-    return _auc_from_counts(counts, within_bucket=exact)
+    found = _auc_from_counts(counts, within_bucket=exact)
+    features = df.sparkSession.createDataFrame([(s,) for s in scores], "feature string")
+    # A feature that is NULL on every row has no rows and no AUC.
+    return features.join(found, "feature", "left").select("feature", F.coalesce("rows", F.lit(0)).alias("rows"), "auc")
 
 
 def exact_auc(df: DataFrame, score: str, label: str, ranges: int = 1024) -> DataFrame:

@@ -78,7 +78,7 @@ def run_party_union_tagged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_line_rejects(wh: Warehouse) -> DataFrame:
-    staged = wh.spark.read.parquet(wh.reports["FatoVenda"].staged["prepared"])
+    staged = wh.spark.read.parquet(wh.report("FatoVenda").staged["prepared"])
     flags = {flag: F.col(key) == -1 for flag, key in facts.SALES_REQUIRED.items()}
     return staged.filter(~accepted(list(facts.SALES_REQUIRED.values()))).select(
         "id_nota_fiscal", "id_item", *[c.alias(n) for n, c in flags.items()]
@@ -86,7 +86,7 @@ def sales_line_rejects(wh: Warehouse) -> DataFrame:
 
 
 def _versioned_rejects(wh: Warehouse, table: str, ddl: str, key: str, required: dict) -> DataFrame:
-    staged = read_csv(wh.spark, wh.reports[table].staged["transformed"], ddl)
+    staged = read_csv(wh.spark, wh.report(table).staged["transformed"], ddl)
     flags = {flag: F.col(k) == -1 for flag, k in required.items()}
     return staged.filter(~accepted(list(required.values()))).select(
         F.col(key).alias("id"), "atualizado_em", *[c.alias(n) for n, c in flags.items()]

@@ -30,9 +30,14 @@ def labels(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
     return features.repurchase_labels(_slice(spark, source_dir), grain=grain)
 
 
+def run_key(spark: SparkSession, source_dir: str, grain: str = "row") -> tuple[str, str]:
+    """Training runs are shared for as long as the warehouse they learned from."""
+    return exported_slice(spark, source_dir).root, grain
+
+
 def trained(spark: SparkSession, source_dir: str, settings: ModelSettings | None = None, grain: str = "row") -> TrainingRun:
     """The training run of ``source_dir`` (labels of ``grain``) in this application, training on first use."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/")) + (() if grain == "row" else (grain,))
+    key = run_key(spark, source_dir, grain)
     run = _RUNS.get(key)
     if run is None:
         root = new_run_folder(spark, "training" if grain == "row" else f"training-{grain}")
@@ -67,14 +72,10 @@ def ranked_importances(spark: SparkSession, run: TrainingRun) -> DataFrame:
 
 
 def reload_consistency(spark: SparkSession, run: TrainingRun) -> DataFrame:
-    """Score 'test' with the saved best model and with a copy loaded in a fresh session; count differences."""
+    """Score 'test' with the best model as fitted, still in memory, and as saved and loaded again; count differences."""
     name = run.best_model_name()
     path = run.model_path(name)
-    first = models.load(path)
-    fresh = spark.newSession()
-    from pyspark.ml import PipelineModel
-
-    second = PipelineModel.read().session(fresh).load(path)
+    first, second = run.fitted[name], models.load(path)
     test = run.split_part("test")
     a = models.predict(first, test).select(*test.columns, F.col("prediction").alias("pred_a"), F.col("p1").alias("p_a"))
     b = models.predict(second, a)

@@ -150,17 +150,17 @@ def shared_invoice_numbers(invoices: DataFrame) -> DataFrame:
 
 
 def _checked_rows(wh: Warehouse) -> dict[str, DataFrame]:
-    """The rows each load was about to write, before its foreign-key checks."""
-    spark, r = wh.spark, wh.reports
-    out = {name: spark.read.parquet(r[name].staged["rows"]) for name in WAREHOUSE if name.startswith("Dim") and name != "DimTempo"}
-    out["DimTempo"] = wh.table("DimTempo")
-    sales = spark.read.parquet(r["FatoVenda"].staged["prepared"])
-    out["FatoVenda"] = sales.filter(
+    """The rows each load was about to write, before its checks."""
+
+    def staged(name: str, label: str) -> DataFrame:
+        path = wh.report(name).staged.get(label)
+        return wh.spark.read.parquet(path) if path else wh.table_or_empty(name)
+
+    out = {name: staged(name, "rows") for name in WAREHOUSE if name.startswith("Dim")}
+    out["FatoVenda"] = staged("FatoVenda", "prepared").filter(
         reduce(lambda a, b: a & b, [F.col(k) != -1 for k in facts.SALES_REQUIRED.values()])
     )
-    out["FatoContasAReceber"] = spark.read.parquet(r["FatoContasAReceber"].staged["current"])
-    out["FatoContasAPagar"] = spark.read.parquet(r["FatoContasAPagar"].staged["current"])
-    return out
+    return out | {name: staged(name, "current") for name in ("FatoContasAReceber", "FatoContasAPagar")}
 
 
 FOREIGN_KEYS = [
@@ -230,11 +230,11 @@ def run_shared_invoice_numbers(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def run_foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return foreign_key_violations(loaded_warehouse(spark, source_dir))
+    return foreign_key_violations(loaded_warehouse(spark, source_dir, check=False))
 
 
 def run_column_constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return column_constraint_violations(loaded_warehouse(spark, source_dir))
+    return column_constraint_violations(loaded_warehouse(spark, source_dir, check=False))
 
 
 # -- reference SQL (DuckDB) of what these jobs return ------------------------------

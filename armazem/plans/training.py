@@ -38,6 +38,9 @@ class ModelSettings:
     gbt_depth: int = 3
     gbt_step: float = 0.1
     seed: int = 42
+    #: Labelled rows that the classifiers are fitted on, about; a larger training split is thinned out by a
+    #: hash of its rows, so that forests stop growing with the data.  All test rows are scored.
+    fit_rows: int = 1_000_000
 
 
 @dataclass
@@ -46,6 +49,7 @@ class TrainingRun:
     root: str
     metrics_rows: list[tuple] = field(default_factory=list)
     best: str | None = None
+    fitted: dict = field(default_factory=dict)
 
     @property
     def store(self) -> TableStore:
@@ -113,6 +117,12 @@ def candidate(name: str, weight_sum: float, s: ModelSettings):
     raise ValueError(f"unknown model {name}")
 
 
+def _bounded(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` of the rows, chosen by a hash of their values; all of them if there are no more."""
+    share = most / max(most, rows.count())
+    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def fit_and_evaluate(run: TrainingRun, names: list, settings: ModelSettings | None = None) -> list[tuple]:
     """Fit each model on 'train', save it, score 'test'; return the metric rows.
 
@@ -121,7 +131,7 @@ def fit_and_evaluate(run: TrainingRun, names: list, settings: ModelSettings | No
     ``features`` column (and ``weight`` when ``uses_weights``).
     """
     settings = settings or ModelSettings()
-    train = run.split_part("train")
+    train = _bounded(run.split_part("train"), settings.fit_rows)
     test = run.split_part("test")
     weights = features.balanced_weights(train)
     weighted = features.with_weights(train, weights).persist(StorageLevel.MEMORY_AND_DISK)
@@ -135,11 +145,13 @@ def fit_and_evaluate(run: TrainingRun, names: list, settings: ModelSettings | No
                 name = spec
                 estimator, uses_weights = candidate(name, weight_sum, settings)
             model = models.fit(weighted if uses_weights else weighted.drop(models.WEIGHT), estimator)
+            run.fitted[name] = model
             models.save(model, run.model_path(name))
             # Score with the saved pipeline: the metrics describe what is served,
             # and the reloaded model carries no training summary.
-            scored = models.predict(models.load(run.model_path(name)), test)
+            scored = models.predict(models.load(run.model_path(name)), test).select(LABEL, "prediction", "p1").persist(StorageLevel.MEMORY_AND_DISK)
             m = evaluation.classification_metrics(scored, name, LABEL).first()
+            scored.unpersist()
             rows.append(tuple(m[c] for c in ["model_name", *evaluation.METRICS]))
     finally:
         weighted.unpersist()

@@ -27,10 +27,10 @@ from armazem.operators.upsert import latest_version, merge_type1
 from armazem.plans import dimensions as dims
 from armazem.plans import facts
 from armazem.session import new_run_folder
-from armazem.sources.extracts import Extracts
+from armazem.sources.extracts import Extracts, extract_path
 from armazem.sources.staging import read_csv, write_csv
 from armazem.sources.store import TableStore
-from armazem.specs import LOAD_ORDER, WAREHOUSE, TableSpec
+from armazem.specs import LOAD_ORDER, SOURCES, WAREHOUSE, TableSpec
 
 
 @dataclass
@@ -57,21 +57,27 @@ class Warehouse:
         start: dt.date = CALENDAR_START,
         end: dt.date = CALENDAR_END,
         lookups: "Warehouse | None" = None,
+        check: bool = True,
     ):
         """``lookups`` is another warehouse whose dimensions serve key lookups
-        for tables this one has not loaded, e.g. to load a fact on its own."""
+        for tables this one has not loaded, e.g. to load a fact on its own.
+        ``check=False`` writes rows that break rules, so that they can be counted."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = TableStore(spark, f"{self.root}/tables")
         self.start = start
         self.end = end
         self.lookups = lookups
+        self.check = check
         self.reports: dict[str, LoadReport] = {}
 
     # -- access ------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         return self.store.read(name)
 
+    def report(self, name: str) -> LoadReport:
+        return self.reports[name]
+
     def table_or_empty(self, name: str) -> DataFrame:
         return self.store.read_or_empty(name, WAREHOUSE[name].ddl)
 
@@ -122,14 +128,15 @@ class Warehouse:
         report = LoadReport(spec.name, rows_read=int(obs.get["rows"]), staged={"rows": path})
         if report.rows_read == 0:
             return self._empty(report, on_empty)
-        checks.check_table(staged, spec, list(spec.key))
-        for col, ref in spec.references.items():
+        if self.check:
+            checks.check_table(staged, spec, list(spec.key))
+        for col, ref in spec.references.items() if self.check else []:
             checks.check_references(staged, col, self.keys(ref), WAREHOUSE[ref].key[0], spec.name, ref)
         report.rows_accepted = report.rows_merged = int(staged_metrics["rows"])
         return self._merge(report, spec, staged)
 
     def _empty(self, report: LoadReport, on_empty: str) -> LoadReport:
-        if on_empty == "fail":
+        if on_empty == "fail" and self.check:
             raise checks.LoadError(f"{report.table}: empty input")
         report.skipped = True
         report.rows_written = self.table_or_empty(report.table).count() if self.store.exists(report.table) else 0
@@ -182,6 +189,8 @@ class Warehouse:
         Looked-up keys hold either a dimension key or ``-1``, so once no
         ``-1`` is left every foreign key is satisfied without another join.
         """
+        if not self.check:
+            return
         unresolved = [(k, "resolved", F.col(k) == F.lit(UNRESOLVED)) for k in must_resolve]
         checks.check_table(rows, spec, key, unresolved)
 
@@ -253,8 +262,6 @@ class Warehouse:
     def load_fact_payables(self, src: Extracts, payables: DataFrame | None = None) -> LoadReport:
         """FatoContasAPagar: the latest accepted version of each payable; empty input fails."""
         spec = WAREHOUSE["FatoContasAPagar"]
-        from armazem.specs import SOURCES
-
         raw, m, raw_path = self.stage_csv(
             src.conta_pagar if payables is None else payables, "FatoContasAPagar_raw", SOURCES["conta_pagar"],
             {"read": F.count(F.lit(1))},
@@ -310,22 +317,67 @@ class Warehouse:
         )
 
 
-_LOADED: dict[tuple[str, str], Warehouse] = {}
+class SnapshotWarehouse(Warehouse):
+    """A warehouse that loads each table from one source snapshot when it is first asked for.
+
+    A fact's load asks for the dimensions it looks keys up in, so a report reads
+    only the extracts behind its own tables, whatever state the others are in.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, src: Extracts, check: bool = True):
+        super().__init__(spark, root, check=check)
+        self.src = src
+        self.loading: set[str] = set()
+
+    def ensure(self, name: str) -> None:
+        if name in LOAD_ORDER and name not in self.reports and name not in self.loading:
+            self.loading.add(name)
+            try:
+                self.refresh(self.src, (name,))
+            finally:
+                self.loading.discard(name)
+
+    def table(self, name: str) -> DataFrame:
+        self.ensure(name)
+        return super().table_or_empty(name) if name in LOAD_ORDER else super().table(name)
+
+    def table_or_empty(self, name: str) -> DataFrame:
+        self.ensure(name)
+        return super().table_or_empty(name)
+
+    def report(self, name: str) -> LoadReport:
+        self.ensure(name)
+        return super().report(name)
+
+    def load_counts(self, tables: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
+        for name in tables:
+            self.ensure(name)
+        return super().load_counts(tables)
+
+
+_LOADED: dict[tuple, SnapshotWarehouse] = {}
+
+
+def _snapshot_version(spark: SparkSession, source_dir: str) -> int:
+    """Changes when a file of the extracts is added, removed or rewritten."""
+    found = []
+    for name in SOURCES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(extract_path(source_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files.listStatus(path)]
+    return hash(tuple(sorted(found)))
 
 
-def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse loaded from ``source_dir`` in this application, loading it on first use.
+def loaded_warehouse(spark: SparkSession, source_dir: str, check: bool = True) -> SnapshotWarehouse:
+    """The warehouse of the extracts in ``source_dir``, shared by all reports of this application.
 
-    Reports over one source snapshot share one load instead of reloading
-    the warehouse for every report.
+    Its tables load on first use.  Changed extracts give a new warehouse.
     """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    wh = _LOADED.get(key)
-    if wh is None or not wh.store.exists("FatoContasAPagar"):
-        wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
-        wh.refresh(Extracts(spark, source_dir))
-        _LOADED[key] = wh
-    return wh
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), _snapshot_version(spark, source_dir), check)
+    if key not in _LOADED:
+        _LOADED[key] = SnapshotWarehouse(spark, new_run_folder(spark, "warehouse"), Extracts(spark, source_dir), check)
+    return _LOADED[key]
 
 
 def fresh_warehouse(spark: SparkSession, label: str = "warehouse", lookups: Warehouse | None = None) -> Warehouse:
