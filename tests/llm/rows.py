@@ -28,7 +28,7 @@ def corpus() -> list:
     base, passage = prose(1), prose(2, 70)
     texts = [None, "", " \t\n", "one", "Two words", base, base, base.upper(), prose(3, 3000), "é" * 60 + " ß İ K"]
     texts += [edited(base, i, i % 7) for i in range(30)]
-    texts += [f"{prose(i, 30)} {passage} {prose(i + 50, 20)}" for i in range(10, 16)] + ["ab" * 80, "ab" * 80, "abc " * 90]
+    texts += [f"{prose(i, 30)} {passage} {prose(i + 50, 20)}" for i in range(10, 16)] + ["ab" * 80, "ab" * 80, "abc " * 90, f"{passage} {base} " * 9]
     return texts
 
 
@@ -40,5 +40,3 @@ def digest(text: str | bytes) -> str:
     from hashlib import sha256
 
     return sha256(text if isinstance(text, bytes) else text.encode()).hexdigest()
-
-

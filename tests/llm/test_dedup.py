@@ -3,8 +3,12 @@
 import re
 from itertools import combinations
 
+import numpy as np
+import pytest
+
 from armazem.llm import exact_dedup, near_dedup, repeats
 from armazem.llm.components import connected_components
+from armazem.llm.suffixes import suffix_order
 from tests.llm.rows import SCHEMA, collected, corpus, digest, edited, prose, table
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -79,7 +83,10 @@ def test_repeated_words(spark):
         assert tuple(found[i]) == (i, len(words[i]), len(words[i]) - len(left), " ".join(left))
 
 
-def test_repeated_bytes(spark):
+@pytest.mark.parametrize("group_bytes", [repeats.GROUP_BYTES, 2_000])
+def test_repeated_bytes(spark, monkeypatch, group_bytes):
+    """By sorting suffixes, and by counting the windows of anchors with too many runs to sort."""
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
     texts = corpus()
     found = collected(repeats.drop_repeated_bytes(table(spark, texts)))
     data = [(text or "").encode() for text in texts]
@@ -87,6 +94,15 @@ def test_repeated_bytes(spark):
         assert (found[i].n_bytes, found[i].n_removed, bytes(found[i].kept)) == (len(data[i]), len(data[i]) - len(left), bytes(left))
 
 
+def test_suffix_order():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        values, depth = rng.integers(1, 4, rng.integers(0, 120)), int(rng.choice([1, 3, 4, 10, 50]))
+        order = suffix_order(values, depth)
+        starts = [tuple(values[i : i + depth]) for i in order if i + depth <= len(values)]
+        assert sorted(order) == list(range(len(values))) and starts == sorted(starts)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for operator in (exact_dedup.mark_copies, exact_dedup.drop_copies, near_dedup.near_groups, near_dedup.drop_near_copies, repeats.drop_repeated_words, repeats.drop_repeated_bytes):
