@@ -8,8 +8,6 @@ only the handful of count values reach the driver.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +26,6 @@ def repeated_keys(df: DataFrame, key: list[str]) -> DataFrame:
     return df.groupBy(*key).count().filter(F.col("count") > 1)
 
 
-def check_unique(df: DataFrame, key: list[str], table: str) -> None:
-    """Raise when a key value repeats."""
-    sample = repeated_keys(df, key).limit(5).collect()
-    if sample:
-        shown = ", ".join(str(tuple(r[k] for k in key)) for r in sample)
-        raise LoadError(f"{table}: repeated key {key}: {shown}")
-
-
 def missing_references(df: DataFrame, col: str, keys: DataFrame, key: str) -> DataFrame:
     """Rows whose non-NULL ``col`` is not a value of ``keys[key]``."""
     present = keys.select(F.col(key).alias("__ref"))
@@ -72,17 +62,6 @@ def column_violations(df: DataFrame, spec: TableSpec, rules=None) -> DataFrame:
     )
 
 
-def check_columns(df: DataFrame, spec: TableSpec) -> None:
-    """Raise when a row breaks a NOT NULL, length or decimal-range rule."""
-    rules = column_rules(spec)
-    if not rules:
-        return
-    row = df.agg(*[F.count_if(pred).alias(f"r{i}") for i, (_, _, pred) in enumerate(rules)]).first()
-    broken = [f"{col} {rule}: {row[f'r{i}']}" for i, (col, rule, _) in enumerate(rules) if row[f"r{i}"]]
-    if broken:
-        raise LoadError(f"{spec.name}: column rules broken: {'; '.join(broken)}")
-
-
 def check_table(df: DataFrame, spec: TableSpec, key: list[str] | None = None, extra: list | None = None) -> None:
     """Primary key, column rules and ``extra`` (column, rule, predicate) checks in one aggregation.
 
@@ -102,7 +81,3 @@ def check_table(df: DataFrame, spec: TableSpec, key: list[str] | None = None, ex
         broken.insert(0, f"{row['dup']} repeated keys {key}")
     if broken:
         raise LoadError(f"{spec.name}: {'; '.join(broken)}")
-
-
-def any_true(predicates: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, predicates)

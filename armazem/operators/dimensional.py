@@ -47,22 +47,11 @@ def lookup_key(
     return joined.withColumn(out, resolved).drop(k, hit, null_side)
 
 
-def reject_flags(required: dict[str, str]) -> dict[str, Column]:
-    """Flag columns, one per required key: true when the key did not resolve."""
-    return {flag: (F.col(key) == F.lit(UNRESOLVED)) for flag, key in required.items()}
-
-
 def accepted(required_keys: list[str]) -> Column:
     """True when every required key resolved."""
     return reduce(lambda a, b: a & b, [F.col(k) != F.lit(UNRESOLVED) for k in required_keys])
 
 
-def split_rejects(df: DataFrame, required_keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows); together they are exactly ``df``."""
-    ok = accepted(required_keys)
-    return df.filter(ok), df.filter(~ok)
-
-
 def attach(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, columns: list[str], small: bool = False) -> DataFrame:
     """Left join ``columns`` of a dimension on ``left_key = dim_key``.
 

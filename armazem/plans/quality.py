@@ -131,10 +131,10 @@ def products_without_category_impact(products: DataFrame, categories: DataFrame,
     left_out = products.join(cats, products.id_categoria == cats.cat_id, "left_anti").select(
         F.col("id").alias("id_produto"), "id_categoria"
     )
-    sold = lines.join(invoices.select(F.col("id").alias("nf")), lines.id_nota_fiscal == F.col("nf"), "left_semi")
-    per = sold.join(left_out.select(F.col("id_produto").alias("p")), lines.id_produto == F.col("p"), "left_semi").groupBy(
-        "id_produto"
-    ).agg(F.count(F.lit(1)).alias("lines"), F.sum("valor_venda_real").cast("decimal(28,2)").alias("revenue"))
+    # The few products first, so that only their lines look for an invoice.
+    affected = lines.join(left_out.select(F.col("id_produto").alias("p")), lines.id_produto == F.col("p"), "left_semi")
+    sold = affected.join(invoices.select(F.col("id").alias("nf")), affected.id_nota_fiscal == F.col("nf"), "left_semi")
+    per = sold.groupBy("id_produto").agg(F.count(F.lit(1)).alias("lines"), F.sum("valor_venda_real").cast("decimal(28,2)").alias("revenue"))
     out = left_out.join(per, "id_produto", "left")
     return out.select("id_produto", "id_categoria", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), "revenue")
 

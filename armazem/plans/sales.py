@@ -86,14 +86,31 @@ def top_customers_by_revenue(sales: DataFrame, customers: DataFrame, n: int = 20
 
 
 def seller_monthly_performance(sales: DataFrame) -> DataFrame:
-    """Revenue, invoices and customers per seller and month, ranked within the month (ties share a rank)."""
-    per = _sales_dated(sales).groupBy("ano", "mes", "id_dim_vendedor").agg(
-        F.sum("valor_venda_real").alias("revenue"),
-        F.countDistinct("invoice").alias("invoices"),
-        F.countDistinct("id_dim_cliente").alias("customers"),
+    """Revenue, invoices and customers per seller and month, ranked within the month (ties share a rank).
+
+    Sellers are ranked within ranges of revenue; the sellers of a month in
+    higher ranges are added, so no task orders a whole month.  An invoice has
+    one seller and one customer.
+    """
+    keys = ["ano", "mes", "id_dim_vendedor"]
+    per_invoice = _sales_dated(sales).groupBy(*keys, "id_dim_cliente", "invoice").agg(F.sum("valor_venda_real").alias("revenue"))
+    per_customer = per_invoice.groupBy(*keys, "id_dim_cliente").agg(F.sum("revenue").alias("revenue"), F.count("invoice").alias("invoices"))
+    per = per_customer.groupBy(*keys).agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.sum("invoices").cast("bigint").alias("invoices"),
+        F.count("id_dim_cliente").alias("customers"),
     )
-    w = Window.partitionBy("ano", "mes").orderBy(F.desc_nulls_last("revenue"))
-    return per.withColumn("month_rank", F.rank().over(w).cast("int"))
+    edges = per.select(F.percentile_approx("revenue", [i / 100 for i in range(1, 100)], 10000)).scalar()
+    place = F.when(F.col("revenue").isNull(), -1).otherwise(F.array_position(F.sort_array(F.array_append(edges, F.col("revenue"))), F.col("revenue")))
+    ranged = per.withColumn("__range", place)
+    # One row per month and range: a bounded table.
+    higher = Window.partitionBy("ano", "mes").orderBy(F.desc("__range")).rowsBetween(Window.unboundedPreceding, -1)
+    above = ranged.groupBy("ano", "mes", "__range").agg(F.count(F.lit(1)).alias("n")).select(
+        "ano", "mes", "__range", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("__above")
+    )
+    within = F.rank().over(Window.partitionBy("ano", "mes", "__range").orderBy(F.desc_nulls_last("revenue")))
+    ranked = ranged.withColumn("__within", within).join(F.broadcast(above), ["ano", "mes", "__range"])
+    return ranked.select(*keys, "revenue", "invoices", "customers", (F.col("__within") + F.col("__above")).cast("int").alias("month_rank"))
 
 
 def supplier_revenue_share(sales: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -132,11 +149,15 @@ def yearly_revenue_growth(sales: DataFrame) -> DataFrame:
 
 
 def customer_rfm(sales: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    per = _sales_dated(sales).groupBy("id_dim_cliente").agg(
+    """Recency, frequency and value per customer; an invoice has one customer and one day."""
+    revenue = F.sum("revenue").alias("revenue")
+    per_invoice = _sales_dated(sales).groupBy("id_dim_cliente", "data", "invoice").agg(F.sum("valor_venda_real").alias("revenue"))
+    per_day = per_invoice.groupBy("id_dim_cliente", "data").agg(F.count("invoice").alias("invoices"), revenue)
+    per = per_day.groupBy("id_dim_cliente").agg(
         F.max("data").alias("last_purchase"),
-        F.countDistinct("invoice").alias("frequency"),
-        F.countDistinct("data").alias("purchase_days"),
-        F.sum("valor_venda_real").alias("monetary"),
+        F.sum("invoices").cast("bigint").alias("frequency"),
+        F.count("data").alias("purchase_days"),
+        F.sum("revenue").cast("decimal(28,2)").alias("monetary"),
     )
     return per.select(
         "id_dim_cliente", "last_purchase", F.datediff(F.lit(as_of), F.col("last_purchase")).alias("recency_days"),

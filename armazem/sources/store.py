@@ -104,10 +104,6 @@ class TableStore:
     def commit_info(self, table: str) -> dict:
         return json.loads(self._read_text(f"{self.path(table)}/{COMMIT_MARKER}") or "{}")
 
-    def size_bytes(self, table: str) -> int:
-        """Bytes on disk of the current version, for sizing broadcast decisions."""
-        return int(self._fs.getContentSummary(self._Path(self.path(table))).getLength())
-
     def write(
         self,
         table: str,
@@ -140,8 +136,3 @@ class TableStore:
             check(metrics)
         self._write_text(f"{path}/{COMMIT_MARKER}", json.dumps({"metrics": metrics, **(info or {})}, default=str))
         return Written(table, path, version, metrics)
-
-
-def count_rows() -> dict:
-    """An ``observe`` spec counting the rows written."""
-    return {"rows": F.count(F.lit(1))}
