@@ -22,6 +22,29 @@ def merge_type1(target: DataFrame, source: DataFrame, key: list[str]) -> DataFra
     return kept.unionByName(source)
 
 
+def merge_stamped(target: DataFrame, source: DataFrame, key: list[str], stamp: str, load: int) -> DataFrame:
+    """The rows of ``merge_type1``, with what the merge did to each.
+
+    ``change`` is 'inserted', 'updated' (any column differs; NULL equals
+    NULL), 'unchanged' or 'kept' (its key did not arrive).  ``stamp`` is
+    ``load`` on inserted and updated rows, and as stored on all others.
+    ``target`` holds ``stamp`` and the columns of ``source``, which must be
+    unique on ``key``.
+    """
+    rest = [c for c in source.columns if c not in key]
+    old = target.select(*key, F.struct(*rest).alias("__old"), F.col(stamp).alias("__stamp"))
+    new = source.select(*key, F.struct(*rest).alias("__new"))
+    change = (
+        F.when(F.col("__new").isNull(), "kept").when(F.col("__old").isNull(), "inserted")
+        .when(F.col("__new").eqNullSafe(F.col("__old")), "unchanged").otherwise("updated")
+    )
+    rows = old.join(new, key, "full_outer").withColumn("change", change)
+    rows = rows.withColumn("__row", F.coalesce("__new", "__old"))
+    stamped = F.when(F.col("change").isin("inserted", "updated"), F.lit(load)).otherwise(F.col("__stamp"))
+    values = {**{c: F.col(c) for c in key}, **{c: F.col("__row")[c] for c in rest}}
+    return rows.select(*[values[c].alias(c) for c in source.columns], stamped.cast("int").alias(stamp), "change")
+
+
 def latest_version(df: DataFrame, key: list[str], version_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``version_col``.
 

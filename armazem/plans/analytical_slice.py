@@ -5,18 +5,23 @@ row with NULL receivable columns when the number matches none.  Totals are
 aggregated *before* the receivables join, which fixes the grain.  The slice
 is written as Parquet partitioned by year and month of sale, so a month's
 read touches only that month's files.
+
+An export remembers the table versions that it was made from.  A refresh finds
+the months whose sales or receivables changed since, rewrites only these and
+leaves the files of all others as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.functions import key_to_date
 from armazem.operators.checks import LoadError
 from armazem.operators.dimensional import attach
-from armazem.plans.warehouse import Warehouse, loaded_warehouse
+from armazem.plans.warehouse import Warehouse, copied_warehouse, loaded_warehouse
 from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W
+from armazem.sources.extracts import UpdatedExtracts
 
 SLICE_COLUMNS = [
     "numero_nf",
@@ -40,6 +45,13 @@ SLICE_COLUMNS = [
 ]
 
 SLICE_TABLE = "SliceAnalitico"
+#: The warehouse tables whose rows the slice shows.
+SLICE_SOURCES = ["FatoVenda", "FatoContasAReceber", "DimCliente", "DimSituacaoTitulo", "DimFormaPagamento"]
+
+
+def sale_month() -> Column:
+    """Year and month (yyyymm) of a sale."""
+    return F.floor(F.col("id_dim_tempo_venda") / 100).cast("int")
 
 
 def invoice_totals(sales: DataFrame) -> DataFrame:
@@ -55,9 +67,13 @@ def invoice_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def build_slice(wh: Warehouse) -> DataFrame:
-    """The slice rows from the warehouse tables, with ``ano`` and ``mes`` of the sale."""
-    totals = invoice_totals(wh.table("FatoVenda")).filter(F.col("id_dim_cliente").isNotNull())
+def build_slice(wh: Warehouse, months: list[int] | None = None) -> DataFrame:
+    """The slice rows from the warehouse tables, with ``ano`` and ``mes`` of the sale; of some months (yyyymm, ascending) or of all."""
+    sales = wh.table("FatoVenda")
+    if months is not None:
+        # The range reaches the scan.
+        sales = sales.filter(F.col("id_dim_tempo_venda").between(months[0] * 100, months[-1] * 100 + 99) & sale_month().isin(months))
+    totals = invoice_totals(sales).filter(F.col("id_dim_cliente").isNotNull())
     receivables = wh.table("FatoContasAReceber").select(
         F.col("numero_nf").alias("r_numero_nf"),
         "id_dim_situacao",
@@ -102,17 +118,13 @@ def build_slice(wh: Warehouse) -> DataFrame:
     )
 
 
-def export_slice(wh: Warehouse, files_per_month: int | None = None) -> DataFrame:
-    """Write the slice partitioned by ``ano``/``mes`` as a new version, and return it read back.
-
-    Rows are spread over ``files_per_month`` writer tasks per month by a
-    hash of the row, so one busy month never lands on a single task.  An
-    empty slice fails and leaves the previous slice in place.
-    """
+def _write_months(wh: Warehouse, months: list[int] | None, older: dict[int, list[str]], files_per_month: int | None) -> None:
+    """Commit a slice version with the given months, or all, beside the partitions that stay in ``older`` versions."""
     spark: SparkSession = wh.spark
     if files_per_month is None:
         files_per_month = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 64)
-    rows = build_slice(wh)
+    versions = {name: wh.store.current_version(name) for name in SLICE_SOURCES}
+    rows = build_slice(wh, months)
     spread = F.pmod(F.xxhash64("numero_nf", "numero_parcela", "id_dim_forma_pagamento"), F.lit(files_per_month))
     rows = rows.repartition("ano", "mes", spread)
 
@@ -120,10 +132,62 @@ def export_slice(wh: Warehouse, files_per_month: int | None = None) -> DataFrame
         if not metrics["rows"]:
             raise LoadError("analytical slice is empty")
 
-    wh.store.write(SLICE_TABLE, rows, partition_by=["ano", "mes"], observe={"rows": F.count(F.lit(1))}, check=non_empty)
+    wh.store.write(
+        SLICE_TABLE, rows, partition_by=["ano", "mes"], observe={"rows": F.count(F.lit(1))}, check=non_empty,
+        info={"sources": versions, "older": older},
+    )
+
+
+def export_slice(wh: Warehouse, files_per_month: int | None = None) -> DataFrame:
+    """Write the slice partitioned by ``ano``/``mes`` as a new version, and return it read back.
+
+    Rows are spread over ``files_per_month`` writer tasks per month by a
+    hash of the row, so one busy month never lands on a single task.  An
+    empty slice fails and leaves the previous slice in place.
+    """
+    for name in SLICE_SOURCES:
+        wh.table_or_empty(name)  # a warehouse that loads on demand loads it now, before versions are noted
+    _write_months(wh, None, {}, files_per_month)
     return read_slice(wh)
 
 
+def changed_months(wh: Warehouse, versions: dict[str, int]) -> list[int]:
+    """Months of sale (yyyymm) whose slice rows may differ from those of the given table versions.
+
+    A month counts if one of its sales changed, before or after, or if a
+    receivable changed that has, before or after, the invoice number of one
+    of its sales; a renamed customer, status or payment method changes the
+    rows that show it.  The calendar bounds the result.
+    """
+    changed = {name: wh.changed_since(name, versions[name]) for name in SLICE_SOURCES}
+    sold = [wh.table("FatoVenda"), wh.store.read("FatoVenda", versions["FatoVenda"])]
+    sold = sold[0].unionByName(sold[1].select(*sold[0].columns)).select("numero_nf", "id_dim_cliente", sale_month().alias("month"))
+    numbers = changed["FatoContasAReceber"].select("numero_nf")
+    for name, key in {"DimSituacaoTitulo": "id_dim_situacao", "DimFormaPagamento": "id_dim_forma_pagamento"}.items():
+        numbers = numbers.unionByName(wh.table("FatoContasAReceber").join(changed[name].select(key), key, "left_semi").select("numero_nf"))
+    months = (
+        changed["FatoVenda"].select(sale_month().alias("month"))
+        .unionByName(sold.join(numbers, "numero_nf", "left_semi").select("month"))
+        .unionByName(sold.join(changed["DimCliente"].select("id_dim_cliente"), "id_dim_cliente", "left_semi").select("month"))
+    )
+    return sorted(row.month for row in months.distinct().collect())
+
+
+def refresh_slice(wh: Warehouse, files_per_month: int | None = None) -> list[int]:
+    """Rewrite the months whose sales or receivables changed since the slice was written; return them (yyyymm).
+
+    The files of all other months stay untouched.  Without changes nothing
+    is written.  A failure leaves the previous slice in place.
+    """
+    versions = wh.store.commit_info(SLICE_TABLE)["sources"]
+    months = changed_months(wh, versions)
+    if months:
+        gone = {f"ano={month // 100}/mes={month % 100}" for month in months}
+        older = {version: [part for part in parts if part not in gone] for version, parts in wh.store.partitions(SLICE_TABLE).items()}
+        _write_months(wh, months, {version: parts for version, parts in older.items() if parts}, files_per_month)
+    return months
+
+
 def read_slice(wh: Warehouse) -> DataFrame:
     """The newest written slice, columns in slice order."""
     return wh.store.read(SLICE_TABLE).select(*SLICE_COLUMNS)
@@ -158,6 +222,17 @@ def run_export_analytical_slice(spark: SparkSession, source_dir: str) -> DataFra
     return read_slice(exported_slice(spark, source_dir))
 
 
+def run_slice_incremental_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The slice after the following extract's sales and receivables, each row with whether its month was rewritten."""
+    wh = copied_warehouse(spark, loaded_warehouse(spark, source_dir), "slice-refresh")
+    export_slice(wh)
+    src = UpdatedExtracts(spark, source_dir)
+    wh.load_fact_sales(src)
+    wh.load_fact_receivables(src)
+    months = refresh_slice(wh)
+    return read_slice(wh).withColumn("regravado", (F.col("ano") * 100 + F.col("mes")).isin(months))
+
+
 def run_read_slice_month(spark: SparkSession, source_dir: str, ano: int = 2023, mes: int = 12) -> DataFrame:
     return read_slice_month(exported_slice(spark, source_dir), ano, mes)
 

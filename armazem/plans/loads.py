@@ -18,9 +18,9 @@ from armazem.operators.dimensional import accepted
 from armazem.operators.upsert import latest_version
 from armazem.plans import dimensions as dims
 from armazem.plans import facts
-from armazem.plans.warehouse import Warehouse, fresh_warehouse, loaded_warehouse
+from armazem.plans.warehouse import Warehouse, copied_warehouse, fresh_warehouse, loaded_warehouse
 from armazem.session import new_run_folder
-from armazem.sources.extracts import Extracts
+from armazem.sources.extracts import Extracts, UpdatedExtracts
 from armazem.sources.staging import read_csv, write_csv
 from armazem.specs import SOURCES
 from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W
@@ -140,6 +140,48 @@ def run_warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFram
     return loaded_warehouse(spark, source_dir).load_counts().select("table_name", "rows_read", "rows_rejected", "rows_written")
 
 
+_REFRESHED: dict[str, Warehouse] = {}
+
+
+def refreshed_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A copy of the loaded warehouse after all loads ran again on the following extract, made once for each snapshot."""
+    loaded = loaded_warehouse(spark, source_dir)
+    if loaded.root not in _REFRESHED:
+        wh = copied_warehouse(spark, loaded, "next-refresh")
+        wh.refresh(UpdatedExtracts(spark, source_dir))
+        _REFRESHED[loaded.root] = wh
+    return _REFRESHED[loaded.root]
+
+
+def run_warehouse_next_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refreshed_warehouse(spark, source_dir).load_changes()
+
+
+def stale_rows(wh: Warehouse) -> DataFrame:
+    """Stored sales and receivables that the last load did not write again, and why.
+
+    ``reason`` is 'rejected' if the sources still give rows of that key, all
+    of them rejected, and 'absent' if they give none.
+    """
+    sales = wh.spark.read.parquet(wh.report("FatoVenda").staged["prepared"])
+    receivables = read_csv(wh.spark, wh.report("FatoContasAReceber").staged["transformed"], facts.PREPARED_RECEIVABLE_DDL)
+    parts = [
+        ("FatoVenda", "chave_negocio", "valor_venda_real", sales, facts.SALES_REQUIRED),
+        ("FatoContasAReceber", "id_dim_conta_receber", "valor_atual", receivables, facts.RECEIVABLES_REQUIRED),
+    ]
+    found = []
+    for table, key, amount, given, required in parts:
+        given = given.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(accepted(list(required.values()))).alias("loaded"))
+        rows = wh.table(table).join(given, key, "left").filter(~F.coalesce("loaded", F.lit(False)))
+        reason = F.when(F.col("loaded").isNull(), "absent").otherwise("rejected")
+        found.append(rows.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), "id_dim_cliente", F.col(amount).alias("amount"), reason.alias("reason")))
+    return found[0].unionByName(found[1])
+
+
+def run_stale_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stale_rows(refreshed_warehouse(spark, source_dir))
+
+
 def run_load_counts_report(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = loaded_warehouse(spark, source_dir)
     return wh.load_counts(("FatoVenda", "FatoContasAReceber", "FatoContasAPagar")).select(

@@ -23,7 +23,7 @@ from armazem.functions import CALENDAR_END, CALENDAR_START
 from armazem.operators import checks
 from armazem.operators.calendar import calendar
 from armazem.operators.dimensional import UNRESOLVED, accepted
-from armazem.operators.upsert import latest_version, merge_type1
+from armazem.operators.upsert import latest_version, merge_stamped
 from armazem.plans import dimensions as dims
 from armazem.plans import facts
 from armazem.session import new_run_folder
@@ -33,9 +33,14 @@ from armazem.sources.store import TableStore
 from armazem.specs import LOAD_ORDER, SOURCES, WAREHOUSE, TableSpec
 
 
+#: Technical column of every stored table: the load that last changed the row.  Readers don't see it.
+STAMP = "__carga"
+CHANGES = ("inserted", "updated", "unchanged", "kept")
+
+
 @dataclass
 class LoadReport:
-    """What one load read, rejected and wrote."""
+    """What one load read, rejected and wrote, and what it did to the stored rows."""
 
     table: str
     rows_read: int = 0
@@ -45,6 +50,7 @@ class LoadReport:
     rows_written: int = 0
     skipped: bool = False
     staged: dict = field(default_factory=dict)
+    changes: dict = field(default_factory=dict)
 
 
 class Warehouse:
@@ -73,13 +79,23 @@ class Warehouse:
 
     # -- access ------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        return self.store.read(name)
+        return self.store.read(name).drop(STAMP)
+
+    def changed_since(self, name: str, version: int) -> DataFrame:
+        """Rows that loads inserted or updated after ``version`` of a table, as they are now and as they were then.
+
+        The stamps tell them apart, so the two versions are not compared.
+        """
+        key = list(WAREHOUSE[name].key)
+        now = self.store.read(name).filter(F.col(STAMP) > version).drop(STAMP)
+        before = self.store.read(name, version).drop(STAMP).join(now.select(*key), key, "left_semi")
+        return now.unionByName(before)
 
     def report(self, name: str) -> LoadReport:
         return self.reports[name]
 
     def table_or_empty(self, name: str) -> DataFrame:
-        return self.store.read_or_empty(name, WAREHOUSE[name].ddl)
+        return self.store.read_or_empty(name, WAREHOUSE[name].ddl).drop(STAMP)
 
     def keys(self, name: str) -> DataFrame:
         """The key column of a dimension, or an empty key set when it was never loaded."""
@@ -140,14 +156,23 @@ class Warehouse:
             raise checks.LoadError(f"{report.table}: empty input")
         report.skipped = True
         report.rows_written = self.table_or_empty(report.table).count() if self.store.exists(report.table) else 0
+        report.changes = {"kept": report.rows_written}
         self.reports[report.table] = report
         return report
 
     def _merge(self, report: LoadReport, spec: TableSpec, source: DataFrame) -> LoadReport:
-        target = self.table_or_empty(spec.name)
-        merged = merge_type1(target, spec.conform(source), list(spec.key))
-        written = self.store.write(spec.name, merged, observe={"rows": F.count(F.lit(1))})
-        report.rows_written = int(written.metrics["rows"])
+        source, load = spec.conform(source), (self.store.current_version(spec.name) or 0) + 1
+        if load == 1:
+            merged = source.withColumn(STAMP, F.lit(load)).withColumn("change", F.lit("inserted"))
+        else:
+            stored = self.store.read(spec.name)
+            stored = stored if STAMP in stored.columns else stored.withColumn(STAMP, F.lit(0))
+            merged = merge_stamped(stored, source, list(spec.key), STAMP, load)
+        obs = Observation(f"{spec.name}_changes")
+        merged = merged.observe(obs, *[F.count_if(F.col("change") == c).alias(c) for c in CHANGES]).drop("change")
+        self.store.write(spec.name, merged)
+        report.changes = {c: int(obs.get[c]) for c in CHANGES}
+        report.rows_written = sum(report.changes.values())
         self.reports[spec.name] = report
         return report
 
@@ -304,6 +329,16 @@ class Warehouse:
         }
         return [steps[name](src) for name in LOAD_ORDER if name in tables]
 
+    def load_changes(self, tables: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
+        """Per table, the rows its last load inserted, updated, found unchanged and kept, and the rows afterwards."""
+        rows = [
+            (name, *[report.changes.get(c, 0) for c in CHANGES], report.rows_written)
+            for name in tables if (report := self.reports.get(name)) is not None
+        ]
+        return self.spark.createDataFrame(
+            rows, f"table_name string, {', '.join(f'{c} bigint' for c in CHANGES)}, rows_after bigint"
+        )
+
     def load_counts(self, tables: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
         """rows_read, rows_rejected and rows_written of each load that ran, as a small table."""
         rows = [
@@ -380,6 +415,14 @@ def loaded_warehouse(spark: SparkSession, source_dir: str, check: bool = True) -
     return _LOADED[key]
 
 
+def copied_warehouse(spark: SparkSession, source: Warehouse, label: str) -> Warehouse:
+    """A warehouse of its own with the tables of ``source``, to be loaded further without touching that one."""
+    wh = Warehouse(spark, new_run_folder(spark, label), source.start, source.end)
+    for name in LOAD_ORDER:
+        wh.store.write(name, source.table(name).withColumn(STAMP, F.lit(1)))
+    return wh
+
+
 def fresh_warehouse(spark: SparkSession, label: str = "warehouse", lookups: Warehouse | None = None) -> Warehouse:
     """An empty warehouse in a new folder of the shared work area."""
     return Warehouse(spark, new_run_folder(spark, label), lookups=lookups)

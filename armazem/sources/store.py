@@ -9,6 +9,10 @@ leaves an uncommitted folder that no reader sees, and the next write takes
 a higher number.  Version folders start with ``_`` so that a plain Parquet
 read of the table folder cannot mix versions.
 
+A write may replace some partitions only.  Its folder then holds just these,
+and the marker lists the partitions that stay in the folders of earlier
+versions, whose files are neither moved nor copied.
+
 This assumes one writer per table, as the loads run in sequence.  Older
 versions stay in place; pruning them is left to the storage's retention.
 """
@@ -85,15 +89,30 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current_version(table) is not None
 
-    def path(self, table: str) -> str:
-        version = self.current_version(table)
+    def path(self, table: str, version: int | None = None) -> str:
+        version = version or self.current_version(table)
         if version is None:
             raise FileNotFoundError(f"table {table} has no committed version under {self.root}")
         return self._version_path(table, version)
 
-    def read(self, table: str) -> DataFrame:
-        """The newest committed version of ``table``."""
-        return self.spark.read.parquet(self.path(table))
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        """The newest committed version of ``table``, or an earlier one."""
+        rows = self.spark.read.parquet(self.path(table, version))
+        for older, parts in self.commit_info(table, version).get("older", {}).items():
+            folder = self._version_path(table, int(older))
+            rows = rows.unionByName(self.spark.read.option("basePath", folder).parquet(*[f"{folder}/{part}" for part in parts]))
+        return rows
+
+    def partitions(self, table: str) -> dict[int, list[str]]:
+        """The partition folders that make up ``table``, such as 'ano=2024/mes=1', by the version that wrote them."""
+        root, found = self._fs.makeQualified(self._Path(self.path(table))), []
+        files = self._fs.listFiles(root, True)
+        while files.hasNext():
+            folder = files.next().getPath().getParent().toString().removeprefix(root.toString()).strip("/")
+            if "=" in folder:
+                found.append(folder)
+        older = {int(version): parts for version, parts in self.commit_info(table).get("older", {}).items()}
+        return {self.current_version(table): sorted(set(found)), **older}
 
     def read_or_empty(self, table: str, ddl: str) -> DataFrame:
         """The table, or an empty frame of the given schema when it was never written."""
@@ -101,8 +120,8 @@ class TableStore:
             return self.read(table)
         return self.spark.createDataFrame([], ddl)
 
-    def commit_info(self, table: str) -> dict:
-        return json.loads(self._read_text(f"{self.path(table)}/{COMMIT_MARKER}") or "{}")
+    def commit_info(self, table: str, version: int | None = None) -> dict:
+        return json.loads(self._read_text(f"{self.path(table, version)}/{COMMIT_MARKER}") or "{}")
 
     def write(
         self,
