@@ -62,3 +62,20 @@ def attach(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, columns:
     if small:
         right = F.broadcast(right)
     return df.join(right, F.col(left_key) == F.col(f"__{dim_key}_r"), "left").drop(f"__{dim_key}_r")
+
+
+#: A key is common if it holds more than one in so many rows, so there are fewer common keys than this.
+COMMON_KEYS = 5_000
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """Join rows with the one row that ``table`` has for their non-NULL key; rows without one vanish.
+
+    ``table[count]`` tells how many rows share the key.  The few keys that hold
+    many of them are broadcast, so no task receives all rows of one key.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    common = F.col(count) * COMMON_KEYS > total
+    often = F.broadcast(table.where(common))
+    seldom = rows.join(often.select(key), key, "left_anti").join(table.where(~common), key)
+    return rows.join(often, key).unionByName(seldom)

@@ -18,47 +18,48 @@ METRICS = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
 METRICS_DDL = "model_name string, accuracy double, precision double, recall double, f1_score double, roc_auc double"
 
 
-def _bucketed_scores(df: DataFrame, scores: list[str], label: str, ranges: int) -> DataFrame:
-    """(y, feature, score, bucket) per row and score column, NULL scores left out.
+def in_ranges(df: DataFrame, scores: list[str], label: str, ranges: int, by: list[str] = []) -> DataFrame:
+    """(*by, y, feature, score, bucket) per row and score column, NULL scores left out.
 
     ``bucket`` numbers order-preserving score ranges whose edges are
     approximate row quantiles of each score, from one aggregate; only those
     edge arrays reach the driver.  Bucketing is a binary search on the
     executors.
     """
-    wide = df.select(F.col(label).alias("y"), *[F.col(s).cast("double").alias(s) for s in scores])
+    wide = df.select(*by, F.col(label).alias("y"), *[F.col(s).cast("double").alias(s) for s in scores])
     probs = [i / ranges for i in range(1, ranges)]
     edges = wide.agg(*[F.percentile_approx(s, probs, 10000).alias(s) for s in scores]).first()
     splits = [[float("-inf"), *sorted({float(e) for e in edges[s] or [0.0]}), float("inf")] for s in scores]
-    filled = wide.select("y", *scores, *[F.coalesce(F.col(s), F.lit(0.0)).alias(f"__in_{s}") for s in scores])
+    filled = wide.select(*by, "y", *scores, *[F.coalesce(F.col(s), F.lit(0.0)).alias(f"__in_{s}") for s in scores])
     bucketizer = Bucketizer(
         splitsArray=splits, inputCols=[f"__in_{s}" for s in scores], outputCols=[f"__b_{s}" for s in scores], handleInvalid="keep"
     )
     stacked = bucketizer.transform(filled).select(
-        "y",
+        *by, "y",
         F.explode(
             F.array(*[F.struct(F.lit(s).alias("feature"), F.col(s).alias("score"), F.col(f"__b_{s}").alias("bucket")) for s in scores])
         ).alias("s"),
     )
-    return stacked.select("y", "s.feature", "s.score", "s.bucket").filter(F.col("score").isNotNull())
+    return stacked.select(*by, "y", "s.feature", "s.score", "s.bucket").filter(F.col("score").isNotNull())
 
 
-def _auc_from_counts(b: DataFrame, within_bucket: bool) -> DataFrame:
-    """(feature, rows, auc) from per-(feature, bucket[, score]) positive and negative counts."""
-    totals = b.groupBy("feature", "bucket").agg(F.sum("neg").alias("nb"))
-    # One row per (feature, score range): a bounded table.
-    before = Window.partitionBy("feature").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+def _auc_from_counts(b: DataFrame, within_bucket: bool, by: list[str] = []) -> DataFrame:
+    """(*by, feature, rows, positives, auc) from per-(*by, feature, bucket[, score]) positive and negative counts."""
+    totals = b.groupBy(*by, "feature", "bucket").agg(F.sum("neg").alias("nb"))
+    # One row per (group, feature, score range): a bounded table.
+    before = Window.partitionBy(*by, "feature").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("neg_before_bucket", F.coalesce(F.sum("nb").over(before), F.lit(0.0)))
     if within_bucket:
-        wb = Window.partitionBy("feature", "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+        wb = Window.partitionBy(*by, "feature", "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
         b = b.withColumn("neg_before_in", F.coalesce(F.sum("neg").over(wb), F.lit(0.0)))
     else:
         b = b.withColumn("neg_before_in", F.lit(0.0))
-    b = b.join(F.broadcast(totals.select("feature", "bucket", "neg_before_bucket")), ["feature", "bucket"])
+    b = b.join(F.broadcast(totals.select(*by, "feature", "bucket", "neg_before_bucket")), [*by, "feature", "bucket"])
     wins = F.sum(F.col("pos") * (F.col("neg_before_bucket") + F.col("neg_before_in") + F.lit(0.5) * F.col("neg")))
     p, n = F.sum("pos"), F.sum("neg")
-    return b.groupBy("feature").agg(
+    return b.groupBy(*by, "feature").agg(
         (p + n).cast("bigint").alias("rows"),
+        p.cast("bigint").alias("positives"),
         F.when((p > 0) & (n > 0), wins / (p * n)).alias("auc"),
     )
 
@@ -71,7 +72,7 @@ def auc_by_score(df: DataFrame, scores: list[str], label: str, exact: bool = Tru
     range's offset.  Binned: rows are aggregated per bin and ties within a
     bin count one half.
     """
-    rows = _bucketed_scores(df, scores, label, ranges if exact else bins)
+    rows = in_ranges(df, scores, label, ranges if exact else bins)
     keys = ["feature", "bucket", "score"] if exact else ["feature", "bucket"]
     counts = rows.groupBy(*keys).agg(
         F.count_if(F.col("y") == 1).cast("double").alias("pos"), F.count_if(F.col("y") != 1).cast("double").alias("neg")
@@ -82,6 +83,17 @@ def auc_by_score(df: DataFrame, scores: list[str], label: str, exact: bool = Tru
     return features.join(found, "feature", "left").select("feature", F.coalesce("rows", F.lit(0)).alias("rows"), "auc")
 
 
+def auc_by_group(df: DataFrame, scores: list[str], label: str, by: list[str], ranges: int = 256) -> DataFrame:
+    """(*by, feature, rows, positives, auc): exact ROC AUC of each score column within each of a bounded number of groups.
+
+    The columns in ``by`` must not be NULL.  A group without both classes has no AUC.
+    """
+    counts = in_ranges(df, scores, label, ranges, by).groupBy(*by, "feature", "bucket", "score").agg(
+        F.count_if(F.col("y") == 1).cast("double").alias("pos"), F.count_if(F.col("y") != 1).cast("double").alias("neg")
+    )
+    return _auc_from_counts(counts, True, by)
+
+
 def exact_auc(df: DataFrame, score: str, label: str, ranges: int = 1024) -> DataFrame:
     """One row (rows, auc): exact ROC AUC of ``score`` for label 1, NULL scores left out."""
     return auc_by_score(df, [score], label, True, ranges).select("rows", "auc")

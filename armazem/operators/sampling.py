@@ -80,3 +80,31 @@ def stratified_split(
 
     out = [*content, F.col("__state").alias(split_col)]
     return done1.select(*out).unionByName(done2.select(*out)).unionByName(done3.select(*out))
+
+
+def grouped_split(
+    df: DataFrame, group: list[str], label: str, test_share: float = 0.25, seed: int = 42, bucket_bits: int = 16, split_col: str = "split"
+) -> DataFrame:
+    """``df`` with ``split_col`` 'train' or 'test', all rows of a group on one side.
+
+    Groups (NULL equals NULL) are taken in the order of a seeded hash until the
+    test side has its share of each label's rows; the last group may exceed it.
+    The rows of a group share their label.  As above, counts per hash bucket
+    settle all groups but those of one bucket per label, which are ranked.
+    """
+    h = F.xxhash64(F.lit(seed), *[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in group])
+    rows = df.withColumn("__h", h).withColumn("__b", F.shiftrightunsigned("__h", 64 - bucket_bits))
+    counts = rows.groupBy(label, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    counts = counts.withColumn("__before", _running_before(["__b"], [label]))
+    counts = counts.withColumn("__need", F.sum("__n").over(Window.partitionBy(label)) * F.lit(test_share))
+    counts = counts.withColumn("__state", _state(F.col("__before"), F.col("__n"), F.col("__need")))
+    # At most 2**bucket_bits rows per label.
+    rows = rows.join(F.broadcast(counts.select(label, "__b", "__state", (F.col("__need") - F.col("__before")).alias("__need"))), [label, "__b"])
+    cut = rows.filter(F.col("__state") == "cut")
+    groups = cut.groupBy(label, "__need", "__h", *group).agg(F.count(F.lit(1)).alias("__n"))
+    order = ["__h", *[F.col(c).asc_nulls_first() for c in group]]
+    side = F.when(_running_before(order, [label]) < F.col("__need"), "test").otherwise("train")
+    sides = groups.withColumn("__side", side).alias("g")
+    same = reduce(lambda a, b: a & b, [F.col(f"c.{c}").eqNullSafe(F.col(f"g.{c}")) for c in [label, "__h", *group]])
+    settled = rows.filter(F.col("__state") != "cut").select(*df.columns, F.col("__state").alias(split_col))
+    return settled.unionByName(cut.alias("c").join(sides, same).select("c.*", "__side").select(*df.columns, F.col("__side").alias(split_col)))

@@ -22,7 +22,7 @@ from armazem.plans.warehouse import Warehouse, copied_warehouse, fresh_warehouse
 from armazem.session import new_run_folder
 from armazem.sources.extracts import Extracts, UpdatedExtracts
 from armazem.sources.staging import read_csv, write_csv
-from armazem.specs import SOURCES
+from armazem.specs import LOAD_ORDER, SOURCES
 from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W
 
 INCREMENTAL_CUTOFF = dt.datetime(2023, 1, 1)
@@ -140,6 +140,23 @@ def run_warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFram
     return loaded_warehouse(spark, source_dir).load_counts().select("table_name", "rows_read", "rows_rejected", "rows_written")
 
 
+def load_one_by_one(wh: Warehouse, source_dir: str, tables: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
+    """Load each table as a job of its own; return the extracts it read and the rows it holds afterwards.
+
+    A job looks keys up in the dimensions as stored and reads no extract of another table.
+    """
+    rows = []
+    for name in tables:
+        src = Extracts(wh.spark, source_dir)
+        (report,) = wh.refresh(src, (name,))
+        rows.append((name, sorted(src.used), report.rows_written))
+    return wh.spark.createDataFrame(rows, "table_name string, sources array<string>, rows_written bigint")
+
+
+def run_load_one_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_one_by_one(fresh_warehouse(spark, "one-by-one"), source_dir)
+
+
 _REFRESHED: dict[str, Warehouse] = {}
 
 

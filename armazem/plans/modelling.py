@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from armazem.operators import evaluation, features, models
 from armazem.operators.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
+from armazem.operators.sampling import grouped_split
 from armazem.plans.analytical_slice import exported_slice, read_slice
 from armazem.plans.training import ModelSettings, TrainingRun, score_latest, train_repurchase_models
 from armazem.session import new_run_folder
 from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W
 
 _RUNS: dict[tuple[str, str], TrainingRun] = {}
+#: What tells invoices apart in the slice.
+INVOICE = ["numero_nf", "id_dim_cliente", "data_venda"]
+INVOICE_SPLIT = "InvoiceSplit"
 
 
 def _slice(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,6 +132,21 @@ def run_binned_feature_auc(spark, source_dir):
     return univariate_auc(trained(spark, source_dir).training_table(), exact=False)
 
 
+def split_by_invoice(labelled: DataFrame, seed: int = 42) -> DataFrame:
+    """Labelled rows with a known next purchase, as model input with their invoice, split so that no invoice is on both sides."""
+    rows = labelled.filter(F.col("dias_para_proxima_compra").isNotNull())
+    numbers = [F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]
+    return grouped_split(rows.select(*INVOICE, *numbers, *CATEGORICAL_FEATURES, LABEL), INVOICE, LABEL, seed=seed)
+
+
+def run_grouped_train_test_split(spark, source_dir):
+    """Train and test sets of whole invoices, written once per snapshot."""
+    store = exported_slice(spark, source_dir).store
+    if not store.exists(INVOICE_SPLIT):
+        store.write(INVOICE_SPLIT, split_by_invoice(labels(spark, source_dir, "day")), partition_by=["split"])
+    return store.read(INVOICE_SPLIT)
+
+
 def _metrics(spark, source_dir) -> DataFrame:
     return trained(spark, source_dir).metrics()
 

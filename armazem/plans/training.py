@@ -123,20 +123,19 @@ def _bounded(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
-def fit_and_evaluate(run: TrainingRun, names: list, settings: ModelSettings | None = None) -> list[tuple]:
-    """Fit each model on 'train', save it, score 'test'; return the metric rows.
+def fit_and_save(run: TrainingRun, train: DataFrame, names: list, settings: ModelSettings | None = None) -> list[str]:
+    """Fit each model on the labelled rows of ``train`` and save it under the run's folder; return their names.
 
     A model is one of the three named candidates, or a ``(name, estimator,
     uses_weights)`` tuple with any Spark ML classifier reading the
     ``features`` column (and ``weight`` when ``uses_weights``).
     """
     settings = settings or ModelSettings()
-    train = _bounded(run.split_part("train"), settings.fit_rows)
-    test = run.split_part("test")
+    train = _bounded(train, settings.fit_rows)
     weights = features.balanced_weights(train)
     weighted = features.with_weights(train, weights).persist(StorageLevel.MEMORY_AND_DISK)
     weight_sum = float(weighted.agg(F.sum(models.WEIGHT)).first()[0] or 1.0)
-    rows = []
+    saved = []
     try:
         for spec in names:
             if isinstance(spec, tuple):
@@ -147,14 +146,22 @@ def fit_and_evaluate(run: TrainingRun, names: list, settings: ModelSettings | No
             model = models.fit(weighted if uses_weights else weighted.drop(models.WEIGHT), estimator)
             run.fitted[name] = model
             models.save(model, run.model_path(name))
-            # Score with the saved pipeline: the metrics describe what is served,
-            # and the reloaded model carries no training summary.
-            scored = models.predict(models.load(run.model_path(name)), test).select(LABEL, "prediction", "p1").persist(StorageLevel.MEMORY_AND_DISK)
-            m = evaluation.classification_metrics(scored, name, LABEL).first()
-            scored.unpersist()
-            rows.append(tuple(m[c] for c in ["model_name", *evaluation.METRICS]))
+            saved.append(name)
     finally:
         weighted.unpersist()
+    return saved
+
+
+def fit_and_evaluate(run: TrainingRun, names: list, settings: ModelSettings | None = None) -> list[tuple]:
+    """Fit each model on 'train' (see ``fit_and_save``), score 'test'; return the metric rows."""
+    test, rows = run.split_part("test"), []
+    for name in fit_and_save(run, run.split_part("train"), names, settings):
+        # Score with the saved pipeline: the metrics describe what is served,
+        # and the reloaded model carries no training summary.
+        scored = models.predict(models.load(run.model_path(name)), test).select(LABEL, "prediction", "p1").persist(StorageLevel.MEMORY_AND_DISK)
+        m = evaluation.classification_metrics(scored, name, LABEL).first()
+        scored.unpersist()
+        rows.append(tuple(m[c] for c in ["model_name", *evaluation.METRICS]))
     return rows
 
 

@@ -38,6 +38,8 @@ class Extracts:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        #: Names of the extracts read so far.
+        self.used: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCES:
@@ -45,6 +47,7 @@ class Extracts:
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
+        self.used.add(name)
         return read_extract(self.spark, self.source_dir, name)
 
 
