@@ -80,9 +80,9 @@ def gradient_boosting(stages: int = 150, max_depth: int = 3, step: float = 0.1,
     )
 
 
-def fit(train: DataFrame, estimator) -> PipelineModel:
+def fit(train: DataFrame, estimator, numeric: list[str] = NUMERIC_FEATURES) -> PipelineModel:
     """Fit preparation and classifier together."""
-    return Pipeline(stages=[*preparation_stages(), estimator]).fit(train)
+    return Pipeline(stages=[*preparation_stages(numeric), estimator]).fit(train)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

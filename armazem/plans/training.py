@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.operators import evaluation, features, models
-from armazem.operators.features import LABEL
+from armazem.operators.features import LABEL, NUMERIC_FEATURES
 from armazem.operators.sampling import stratified_split
 from armazem.sources.store import TableStore
 
@@ -123,7 +123,9 @@ def _bounded(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
-def fit_and_save(run: TrainingRun, train: DataFrame, names: list, settings: ModelSettings | None = None) -> list[str]:
+def fit_and_save(
+    run: TrainingRun, train: DataFrame, names: list, settings: ModelSettings | None = None, numeric: list[str] = NUMERIC_FEATURES
+) -> list[str]:
     """Fit each model on the labelled rows of ``train`` and save it under the run's folder; return their names.
 
     A model is one of the three named candidates, or a ``(name, estimator,
@@ -143,7 +145,7 @@ def fit_and_save(run: TrainingRun, train: DataFrame, names: list, settings: Mode
             else:
                 name = spec
                 estimator, uses_weights = candidate(name, weight_sum, settings)
-            model = models.fit(weighted if uses_weights else weighted.drop(models.WEIGHT), estimator)
+            model = models.fit(weighted if uses_weights else weighted.drop(models.WEIGHT), estimator, numeric)
             run.fitted[name] = model
             models.save(model, run.model_path(name))
             saved.append(name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from armazem.operators import features, models
 from armazem.operators.features import LABEL
 from armazem.operators.sampling import grouped_split
-from armazem.plans import modelling, monitoring
+from armazem.plans import calibration, history, modelling, monitoring
 from armazem.plans.analytical_slice import SLICE_TABLE, exported_slice, read_slice
 from armazem.plans.training import ModelSettings, TrainingRun, train_repurchase_models
 from armazem.session import new_run_folder
@@ -102,3 +102,26 @@ def test_drift_of_made_up_sales(spark):
     }
     alone = monitoring.feature_drift(spark.createDataFrame(rows[4:], columns)).collect()
     assert len(alone) == 7 and all(r.drift is None for r in alone)
+
+
+def test_corrected_probabilities_agree_with_rates(spark, small_dir):
+    run = TrainingRun(spark, new_run_folder(spark, "calibration-test"))
+    split = modelling.run_grouped_train_test_split(spark, small_dir)
+    rows = calibration.calibrated_probabilities(run, split, QUICK).collect()
+    test = split.filter("split = 'test'").count()
+    for name in models.MODEL_ORDER:
+        own = sorted((r.raw_probability, r.probability, r[LABEL]) for r in rows if r.model_name == name)
+        assert len(own) == test and all(0 <= p <= 1 for _, p, _ in own)
+        assert all(a[1] <= b[1] for a, b in zip(own, own[1:])) and len({(raw, p) for raw, p, _ in own}) == len({raw for raw, _, _ in own})
+        ranges = defaultdict(list)
+        for _, p, y in own:
+            ranges[min(int(p * 10), 9)].append(p - y)
+        assert sum(abs(sum(differences)) for differences in ranges.values()) / test <= 0.15
+        assert os.path.isdir(f"{run.root}/corrections/{name}")
+
+
+def test_history_enters_the_models(spark, small_dir):
+    split, known = modelling.run_grouped_train_test_split(spark, small_dir), history.run_customer_history_features(spark, small_dir)
+    found = {(r.model_name, r.feature_set): r.roc_auc for r in history.history_gain(spark, split, known, new_run_folder(spark, "history-test"), QUICK).collect()}
+    best = {name: max(auc for (_, feature_set), auc in found.items() if feature_set == name) for name in ("base", "history")}
+    assert len(found) == 6 and best["history"] > best["base"] >= 0.55
