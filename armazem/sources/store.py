@@ -103,6 +103,11 @@ class TableStore:
             rows = rows.unionByName(self.spark.read.option("basePath", folder).parquet(*[f"{folder}/{part}" for part in parts]))
         return rows
 
+    def read_all(self, table: str, ddl: str) -> DataFrame:
+        """The rows of all committed versions together, for tables to which every write appends."""
+        paths = [self._version_path(table, version) for version, committed in self._versions(table) if committed]
+        return self.spark.read.schema(ddl).parquet(*paths) if paths else self.spark.createDataFrame([], ddl)
+
     def partitions(self, table: str) -> dict[int, list[str]]:
         """The partition folders that make up ``table``, such as 'ano=2024/mes=1', by the version that wrote them."""
         root, found = self._fs.makeQualified(self._Path(self.path(table))), []

@@ -3,8 +3,8 @@
 The current version of each payable is streaming state: a per-id
 aggregate of ``max(struct(atualizado_em, ...))`` kept in the state store
 and checkpointed, so a late older version never overrides a newer one and
-a restart resumes where it stopped.  Updated ids are upserted into a
-current-payables table each micro-batch; status counts are read from it.
+a restart resumes where it stopped.  Each micro-batch appends the payables it
+changed; status counts are read from the latest row of each.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.operators.dimensional import attach
-from armazem.operators.upsert import merge_type1
+from armazem.operators.upsert import latest_version
 from armazem.sources.store import TableStore
 from armazem.specs import SOURCES
 from armazem.streaming.common import already_applied, change_feed, run_to_end
@@ -43,8 +43,7 @@ def payables_stream_status_counts(spark: SparkSession, statuses: DataFrame, feed
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if already_applied(store, CURRENT, batch_id):
             return
-        stored = store.read_or_empty(CURRENT, CURRENT_DDL)
-        store.write(CURRENT, merge_type1(stored, batch.select(*stored.columns), ["id"]), info={"batch_id": batch_id})
+        store.write(CURRENT, batch, info={"batch_id": batch_id})
 
     feed = change_feed(spark, feed_path, SOURCES["conta_pagar"], files_per_batch)
     query = (
@@ -52,4 +51,4 @@ def payables_stream_status_counts(spark: SparkSession, statuses: DataFrame, feed
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
     run_to_end(query)
-    return status_counts(store.read_or_empty(CURRENT, CURRENT_DDL), statuses)
+    return status_counts(latest_version(store.read_all(CURRENT, CURRENT_DDL), ["id"], "atualizado_em"), statuses)

@@ -1,12 +1,12 @@
 """Receivables fact kept current from the receivables change feed.
 
 Each micro-batch is matched to instalments and invoices (static tables),
-looked up and checked by the rules of the batch load, and merged so that
-an accepted change replaces the stored row of its id only when it is not
-older.  The stored table keeps ``atualizado_em`` for that comparison.
-Rejected rows are written apart, one committed table per micro-batch.
-Progress is checkpointed; a batch replayed after a restart is recognised
-by the batch id recorded with the table version and skipped.
+looked up and checked by the rules of the batch load.  It appends its accepted
+versions, one per receivable, and its rejected rows, each as one committed write;
+nothing written before is touched.  Reading the fact takes the latest version of
+each receivable, whatever the order of arrival.  Progress is checkpointed; a
+batch replayed after a restart is recognised by the batch id recorded with the
+last write and skipped.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.operators.checks import LoadError
+from armazem.operators.checks import check_table
 from armazem.operators.dimensional import UNRESOLVED, accepted
-from armazem.operators.upsert import latest_version, merge_latest
+from armazem.operators.upsert import latest_version
 from armazem.plans import facts
 from armazem.plans.warehouse import Warehouse
 from armazem.sources.extracts import Extracts
@@ -26,6 +26,7 @@ from armazem.streaming.common import already_applied, change_feed, run_to_end
 
 TABLE = "FatoContasAReceber"
 KEY = "id_dim_conta_receber"
+REJECTED_DDL = "id bigint, atualizado_em timestamp_ntz, missing_status boolean, missing_customer boolean, missing_due_date boolean"
 
 
 class ReceivablesStream:
@@ -51,16 +52,10 @@ class ReceivablesStream:
             required = list(facts.RECEIVABLES_REQUIRED.values())
             flags = [(F.col(k) == UNRESOLVED).alias(f) for f, k in facts.RECEIVABLES_REQUIRED.items()]
             rejected = prepared.filter(~accepted(required)).select(F.col(KEY).alias("id"), "atualizado_em", *flags).distinct()
-            name = f"batch_{batch_id:09d}"
-            if not self.rejects.exists(name):
-                self.rejects.write(name, rejected)
-            ok = prepared.filter(accepted(required))
-            if ok.filter(F.col("id_dim_forma_pagamento") == UNRESOLVED).limit(1).count():
-                raise LoadError(f"{TABLE}: unresolved payment method in micro-batch {batch_id}")
-            arriving = latest_version(ok, [KEY], "atualizado_em")
-            stored = self.store.read_or_empty(TABLE, facts.PREPARED_RECEIVABLE_DDL)
-            merged = merge_latest(stored, arriving, [KEY], "atualizado_em")
-            self.store.write(TABLE, merged, info={"batch_id": batch_id})
+            if not already_applied(self.rejects, TABLE, batch_id):
+                self.rejects.write(TABLE, rejected, info={"batch_id": batch_id})
+            arriving = latest_version(prepared.filter(accepted(required)), [KEY], "atualizado_em")
+            self.store.write(TABLE, arriving, info={"batch_id": batch_id})
         finally:
             prepared.unpersist()
 
@@ -74,24 +69,19 @@ class ReceivablesStream:
         )
 
     def table(self) -> DataFrame:
-        """The fact as maintained so far, in the warehouse's columns."""
-        return WAREHOUSE[TABLE].conform(self.store.read(TABLE))
+        """The fact as maintained so far, in the warehouse's columns.
+
+        As in the batch load, a current version whose payment method is unknown
+        is an error, while an outdated one doesn't matter.
+        """
+        current = latest_version(self.store.read_all(TABLE, facts.PREPARED_RECEIVABLE_DDL), [KEY], "atualizado_em")
+        unresolved = [(k, "resolved", F.col(k) == UNRESOLVED) for k in facts.RECEIVABLES_MUST_RESOLVE]
+        check_table(current, WAREHOUSE[TABLE], extra=unresolved)
+        return WAREHOUSE[TABLE].conform(current)
 
     def rejected(self) -> DataFrame:
         """Rejected changes of every micro-batch so far."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.rejects.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
-        frames = [self.rejects.read(n) for n in sorted(names) if self.rejects.exists(n)]
-        if not frames:
-            return self.spark.createDataFrame(
-                [], "id bigint, atualizado_em timestamp_ntz, missing_status boolean, missing_customer boolean, missing_due_date boolean"
-            )
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return self.rejects.read_all(TABLE, REJECTED_DDL)
 
 
 def receivables_change_stream(spark: SparkSession, src: Extracts, dims: Warehouse, feed_path: str, root: str, files_per_batch: int | None = None) -> DataFrame:

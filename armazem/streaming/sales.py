@@ -1,11 +1,10 @@
 """Daily sales totals kept current from a stream of invoice lines.
 
-Lines are joined to their (static) invoice headers and dimension keys and
-accepted or rejected by the sales load's rules.  The running per
-(sale date, invoice) counts and sums are streaming state with no
-watermark, so a line keyed in long after its sale date still lands in its
-day.  Each micro-batch upserts the updated (day, invoice) totals and then
-rewrites the daily totals of the days it touched.
+Each micro-batch joins its lines to the headers of their invoices and to the
+dimension keys, accepts or rejects them by the sales load's rules, and appends
+their totals per sale date and invoice as one committed write.  The daily totals
+add these up, so a line keyed in long after its sale date still lands in its
+day, and nothing written before is touched.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from armazem.functions import key_to_date
 from armazem.operators.checks import LoadError
 from armazem.operators.dimensional import UNRESOLVED, accepted
-from armazem.operators.upsert import merge_type1
 from armazem.plans import facts
 from armazem.plans.warehouse import Warehouse
 from armazem.sources.extracts import Extracts
@@ -24,16 +22,15 @@ from armazem.sources.store import TableStore
 from armazem.specs import SOURCES
 from armazem.streaming.common import already_applied, change_feed, run_to_end
 
-PER_INVOICE = "SalesDayInvoice"
-DAILY = "SalesDailyTotals"
-PER_INVOICE_DDL = "data date, id_nota_fiscal bigint, lines bigint, revenue decimal(28,2), unresolved bigint"
-DAILY_DDL = "data date, lines bigint, invoices bigint, revenue decimal(28,2)"
+PARTS = "SalesDayInvoice"
+PARTS_DDL = "data date, id_nota_fiscal bigint, lines bigint, revenue decimal(28,2)"
 
 
 def accepted_lines(lines: DataFrame, src: Extracts, dims: Warehouse) -> DataFrame:
-    """Stream of the lines the sales load would accept, with their sale date and invoice id."""
+    """The lines the sales load would accept, with their sale date and invoice id; only their own invoices are looked up."""
+    invoices = src.nota_fiscal.join(lines.select(F.col("id_nota_fiscal").alias("id")), "id", "left_semi")
     prepared = facts.prepare_sales(
-        src.nota_fiscal, lines, dims.keys("DimProduto"), dims.keys("DimCliente"), dims.keys("DimVendedor"),
+        invoices, lines, dims.keys("DimProduto"), dims.keys("DimCliente"), dims.keys("DimVendedor"),
         dims.keys("DimFormaPagamento"), dims.start, dims.end, line_join="inner",
     )
     ok = prepared.filter(accepted(list(facts.SALES_REQUIRED.values())))
@@ -42,7 +39,9 @@ def accepted_lines(lines: DataFrame, src: Extracts, dims: Warehouse) -> DataFram
     )
 
 
-def daily_from_invoices(per_invoice: DataFrame) -> DataFrame:
+def daily_totals(parts: DataFrame) -> DataFrame:
+    """Totals per sale date from those that the micro-batches wrote; an invoice may be in several."""
+    per_invoice = parts.groupBy("data", "id_nota_fiscal").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
     return per_invoice.groupBy("data").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("invoices"),
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
@@ -52,31 +51,23 @@ def daily_from_invoices(per_invoice: DataFrame) -> DataFrame:
 def sales_stream_daily_totals(spark: SparkSession, src: Extracts, dims: Warehouse, feed_path: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     store = TableStore(spark, f"{root}/tables")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if already_applied(store, DAILY, batch_id):
+    def resolved(metrics: dict) -> None:
+        if metrics["unresolved"]:
+            raise LoadError("sales stream: unresolved seller or payment method")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if already_applied(store, PARTS, batch_id):
             return
-        batch = batch.persist()
-        try:
-            if batch.filter(F.col("unresolved") > 0).limit(1).count():
-                raise LoadError(f"sales stream: unresolved seller or payment method in micro-batch {batch_id}")
-            stored = store.read_or_empty(PER_INVOICE, PER_INVOICE_DDL)
-            store.write(PER_INVOICE, merge_type1(stored, batch.select(*stored.columns), ["data", "id_nota_fiscal"]))
-            days = batch.select("data").distinct()
-            touched = store.read(PER_INVOICE).join(days, "data", "left_semi")
-            daily = store.read_or_empty(DAILY, DAILY_DDL)
-            store.write(DAILY, merge_type1(daily, daily_from_invoices(touched), ["data"]), info={"batch_id": batch_id})
-        finally:
-            batch.unpersist()
+        lines = accepted_lines(batch, src, dims)
+        totals = lines.groupBy("data", "id_nota_fiscal").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("valor_venda_real").cast("decimal(28,2)").alias("revenue"),
+            F.count_if("unresolved").alias("unresolved"),
+        )
+        store.write(PARTS, totals, observe={"unresolved": F.sum("unresolved")}, check=resolved, info={"batch_id": batch_id})
 
-    feed = change_feed(spark, feed_path, SOURCES["item_nota_fiscal"], files_per_batch)
-    per_invoice = accepted_lines(feed, src, dims).groupBy("data", "id_nota_fiscal").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("valor_venda_real").cast("decimal(28,2)").alias("revenue"),
-        F.count_if(F.col("unresolved")).alias("unresolved"),
-    )
     query = (
-        per_invoice.writeStream.outputMode("update").foreachBatch(upsert)
+        change_feed(spark, feed_path, SOURCES["item_nota_fiscal"], files_per_batch).writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
     run_to_end(query)
-    return store.read_or_empty(DAILY, DAILY_DDL)
+    return daily_totals(store.read_all(PARTS, PARTS_DDL))

@@ -7,6 +7,8 @@ import shutil
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from armazem.operators.checks import LoadError
+from armazem.plans.facts import PREPARED_RECEIVABLE_DDL
 from armazem.plans.loads import run_receivables_rejects
 
 from armazem.plans.warehouse import loaded_warehouse
@@ -14,11 +16,13 @@ from armazem.session import new_run_folder
 from armazem.sources.extracts import Extracts
 from armazem.specs import WAREHOUSE
 from armazem.streaming.payables import payables_stream_status_counts
-from armazem.streaming.receivables import ReceivablesStream
+from armazem.streaming.receivables import TABLE, ReceivablesStream, receivables_change_stream
 from armazem.streaming.common import change_feed, run_to_end
 from armazem.specs import SOURCES
 from armazem.streaming.sales import sales_stream_daily_totals
 
+from .sources import D, base_tables, write_snapshot
+
 
 def _split_feed(df, order_col, parts):
     """Write ``df`` as ``parts`` files, newest rows in the first file, so older versions arrive late."""
@@ -54,6 +58,9 @@ def test_receivables_stream_with_restart_equals_batch_load(spark, small_dir):
     want = sorted(WAREHOUSE["FatoContasAReceber"].conform(wh.table("FatoContasAReceber")).collect(), key=repr)
     assert got == want
     assert stream.store.current_version("FatoContasAReceber") >= 2
+    # Each micro-batch wrote its own versions only.
+    written = stream.store.read_all(TABLE, PREPARED_RECEIVABLE_DDL)
+    assert len(got) < written.count() == written.select("id_dim_conta_receber", "atualizado_em").distinct().count()
     batch_rejects = run_receivables_rejects(spark, small_dir).select("id", "atualizado_em").distinct()
     assert sorted(stream.rejected().select("id", "atualizado_em").distinct().collect()) == sorted(batch_rejects.collect())
 
@@ -86,3 +93,21 @@ def test_sales_stream_counts_late_lines_in_their_day(spark, small_dir):
         F.sum("valor_venda_real").alias("revenue"),
     )
     assert sorted(out.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_only_current_versions_need_a_known_payment_method(spark):
+    """As in the batch load: an outdated version with an unknown method is harmless, a current one is an error."""
+    tables = base_tables()
+    tables["parcela"] = [(7, 1, 1, None)]
+    versions = [(70, 7, 2, method, None, None, D(2024, 3, 1), None, D(2024, 2, day)) for method, day in ((99, 1), (1, 2), (99, 3))]
+    for some, works in ((versions[:2], True), (versions, False)):
+        tables["conta_receber"] = some
+        folder = write_snapshot(spark, tables)
+        src, wh = Extracts(spark, folder), loaded_warehouse(spark, folder)
+        results = []
+        for load in (lambda: wh.table(TABLE), lambda: receivables_change_stream(spark, src, wh, f"{folder}/conta_receber.parquet", new_run_folder(spark, "methods"))):
+            try:
+                results.append([tuple(row) for row in WAREHOUSE[TABLE].conform(load()).collect()])
+            except LoadError as error:
+                results.append("id_dim_forma_pagamento resolved: 1" in str(error))
+        assert results[0] == results[1] and (len(results[0]) == 1 if works else results[0] is True)
