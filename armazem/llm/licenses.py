@@ -1,10 +1,9 @@
 """Licence scan with a positional index of rare licence words.
 
-Each notice in NOTICES is indexed by its longer words and their positions.  A
-document's licence words are looked up, its rarest ones first, as the whole
-corpus has them; those that stand as far apart as in a notice agree on where
-the notice begins.  The notice counts if enough of them agree and its key phrase
-is there.  Three short phrases are always reported where they stand.
+Each notice in NOTICES is indexed by those of its longer words that are rarest in
+the whole corpus, and their positions.  All of these words in a document are
+looked up; those that stand as far apart as in a notice agree on where the notice
+begins.  The notice counts if enough of them agree and its key phrase is there.  Three short phrases are always reported where they stand.
 """
 
 from __future__ import annotations
@@ -33,25 +32,27 @@ NOTICES = {
     "unlicense": ("this is free and unencumbered software released into the public domain", "unencumbered software"),
 }
 INDEXED_LETTERS = 5
-#: Of a document's licence words so many, the rarest, are looked up.
+#: Each notice is indexed by so many of its words, the rarest.
 RAREST = 12
 #: Share of a notice's indexed words that must agree on its place.
 AGREEMENT = 0.5
 
 
-def _postings() -> dict[str, list[tuple[str, int]]]:
-    """Word to (notice, position)."""
+INDEXED = sorted({word for text, _ in NOTICES.values() for word in text.split() if len(word) >= INDEXED_LETTERS})
+
+
+def index_notices(documents: dict[str, int]) -> dict[str, list[tuple[str, int]]]:
+    """Word to (notice, position), for each notice's rarest words, given in how many documents each word stands."""
     found = defaultdict(list)
     for name, (text, _) in NOTICES.items():
-        for position, word in enumerate(text.split()):
-            if len(word) >= INDEXED_LETTERS:
+        words = text.split()
+        rarest = sorted(set(words) & set(INDEXED), key=lambda word: (documents.get(word, 0), word))[:RAREST]
+        for position, word in enumerate(words):
+            if word in rarest:
                 found[word].append((name, position))
     return dict(found)
 
 
-POSTINGS = _postings()
-
-
 def _stands(phrase: str, words: Column, i: Column) -> Column:
     """The phrase's words stand at position i, counted from 0."""
     tests = [F.coalesce(F.get(words, i + k) == word, F.lit(False)) for k, word in enumerate(phrase.split())]
@@ -83,17 +84,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     keys = {phrase: phrase for _, phrase in NOTICES.values()}
     found = words.select(
         "doc_id", F.size("words").cast("bigint").alias("n_words"), _places(PHRASES, F.col("words")).alias("places"),
-        F.filter(indexed, lambda x: x["word"].isin(*POSTINGS)).alias("hits"), F.transform(_places(keys, F.col("words")), lambda p: p["label"]).alias("keys"),
+        F.filter(indexed, lambda x: x["word"].isin(*INDEXED)).alias("hits"), F.transform(_places(keys, F.col("words")), lambda p: p["label"]).alias("keys"),
     ).checkpoint()
     # One row for each indexed word at most.
     common = found.select(F.explode(F.array_distinct(F.transform("hits", lambda h: h["word"]))).alias("word")).groupBy("word").count().collect()
-    rank = {row.word: i for i, row in enumerate(sorted(common, key=lambda row: (row["count"], row.word)))}
-    order = F.create_map(*[F.lit(x) for pair in (rank or {"": 0}).items() for x in pair])
-    postings = F.create_map(*[x for word, places in POSTINGS.items() for x in (F.lit(word), F.array(*[F.struct(F.lit(name).alias("notice"), F.lit(at).alias("at")) for name, at in places]))])
-    rare = F.slice(F.array_sort(F.array_distinct(F.transform("hits", lambda h: order[h["word"]]))), 1, RAREST)
-    chosen = F.filter("hits", lambda h: F.array_contains(F.col("rare"), order[h["word"]]))
+    index = index_notices({row.word: row["count"] for row in common})
+    postings = F.create_map(*[x for word, places in index.items() for x in (F.lit(word), F.array(*[F.struct(F.lit(name).alias("notice"), F.lit(at).alias("at")) for name, at in places]))])
+    chosen = F.filter("hits", lambda h: h["word"].isin(*index))
     starts = F.flatten(F.transform(chosen, lambda h: F.transform(postings[h["word"]], lambda p: F.struct(p["notice"].alias("notice"), (h["at"] - p["at"]).alias("start")))))
-    sizes = {name: min(RAREST, sum(len(word) >= INDEXED_LETTERS for word in text.split())) for name, (text, _) in NOTICES.items()}
+    sizes = {name: sum(notice == name for places in index.values() for notice, _ in places) for name in NOTICES}
 
     def share(name: str) -> Column:
         """Largest share of the notice's words that agree on one start."""
@@ -107,7 +106,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         best = F.aggregate(own, first, count, lambda state: state["best"])
         return F.when(F.array_contains("keys", NOTICES[name][1]), F.least(F.lit(1.0), best / sizes[name])).otherwise(0.0)
 
-    shares = found.withColumn("rare", rare).withColumn("starts", starts).select("doc_id", "n_words", "places", F.array(*[F.struct(share(name).alias("share"), F.lit(name).alias("notice")) for name in NOTICES]).alias("shares"))
+    shares = found.withColumn("starts", starts).select("doc_id", "n_words", "places", F.array(*[F.struct(share(name).alias("share"), F.lit(name).alias("notice")) for name in NOTICES]).alias("shares"))
     return shares.select(
         "doc_id", "n_words", "places", F.transform(F.filter("shares", lambda s: s["share"] >= AGREEMENT), lambda s: s["notice"]).alias("notices"),
         F.greatest(F.when(F.size("places") > 0, 1.0).otherwise(0.0), F.array_max("shares")["share"]).alias("score"),

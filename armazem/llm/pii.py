@@ -4,7 +4,8 @@ E-mail and IP addresses, phone, card and social security numbers, and names afte
 a title are found by pattern.  Digits become other digits and letters other
 letters of the same script and case, so a surrogate looks like what it stands
 for; addresses stay valid and card numbers keep a right check digit.  A given
-name after a gendered title becomes another given name of that gender.
+name after a gendered title becomes another given name of that gender.  A name
+once found is also replaced where it stands in the same text without a title.
 
 Surrogates depend on the value and a secret key only: one person or account is
 the same everywhere.  They are checked over the whole corpus, so that two values
@@ -20,12 +21,16 @@ from armazem.llm.corpus import read_table, whole_text
 from armazem.session import work_root
 
 WOMAN, MAN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа)", r"(?:Mr|Herr|Monsieur|Señor|Sr|Г-н)"
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IP = r"(?<!\d)(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 NUMBER = r"(?<!\w)(?:\d{3}-\d{2}-\d{4}|\+?\d{0,3}[ .-]?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)"
 NAME = rf"(?<!\w)(?:{WOMAN}|{MAN})\.?(?: \p{{Lu}}[\p{{L}}'’-]+){{1,3}}"
 ENTITY = "|".join([EMAIL, IP, CARD, NUMBER, NAME])
+#: What may not stand next to a name without a title.
+LETTER = r"[\p{L}\p{N}_]"
+#: Surrogates that were taken are drawn again so often in the same length; then they grow.
+SAME_LENGTH = 8
 #: Given names by gender, in Latin and in Cyrillic script.
 GIVEN = {
     ("woman", "latin"): ["Ada", "Clara", "Elena", "Greta", "Ines", "Julia", "Laura", "Nora"],
@@ -79,7 +84,9 @@ def _rename(name: Column, key: str, attempt: int) -> Column:
 
 
 def surrogate(value: Column, key: str, attempt: int = 0) -> Column:
-    """The surrogate of a detected value; each attempt gives another one."""
+    """The surrogate of a detected value; each attempt gives another one, at last longer ones."""
+    more = max(0, attempt + 1 - SAME_LENGTH)
+    value = F.concat(F.when(value.contains("@"), "x" * more).otherwise(""), value, F.when(value.contains("@"), "").when(value.rlike(r"^\p{L}"), "x" * more).otherwise("0" * more)) if more else value
     seed = F.sha2(F.concat(F.lit(f"{key}:{attempt}:"), value), 256)
     ending = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
     email = F.concat(_disguise(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), seed), ending)
@@ -121,9 +128,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
     hits = docs.where(F.col("text").rlike(ENTITY)).select("doc_id", "text_key", F.explode(F.array_distinct(found)).alias("value")).distinct().checkpoint()
     pairs = hits.join(assign_surrogates(hits.select("value"), key), "value")
-    known = pairs.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("id_key")).agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("known"))
+    pairs = pairs.select("doc_id", "text_key", "value", "surrogate", F.lit(False).alias("untitled"))
+    names = pairs.where(F.col("value").rlike(rf"^{NAME}$"))
+    for title in (r"^\S+ ", r"^.* "):  # the whole name, and the surname
+        pairs = pairs.union(names.select("doc_id", "text_key", *[F.regexp_replace(c, title, "").alias(c) for c in ("value", "surrogate")], F.lit(True)))
+    pairs = pairs.groupBy("doc_id", "text_key", "value").agg(F.min("surrogate").alias("surrogate"), F.max("untitled").alias("untitled"))
+    longest = F.sort_array(F.collect_list(F.when(F.col("untitled"), F.struct(F.length("value").alias("size"), "value"))), asc=False)
+    known = pairs.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("id_key")).agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("known"), F.array_join(F.transform(longest, lambda name: name["value"]), "|").alias("names")
+    )
     rows = docs.join(known, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("id_key")), "left")
-    pieces = F.zip_with(F.split("text", ENTITY, -1), found, lambda gap, value: F.concat(gap, F.coalesce(F.col("known")[value], F.lit(""))))
+    entity = F.when(F.col("names") == "", ENTITY).otherwise(F.concat(F.lit(rf"{ENTITY}|(?<!{LETTER})(?:"), "names", F.lit(rf")(?!{LETTER})")))
+    rows = rows.withColumn("entity", entity)
+    found = F.regexp_extract_all("text", "entity", F.lit(0))
+    pieces = F.zip_with(F.split("text", F.col("entity"), -1), found, lambda gap, value: F.concat(gap, F.coalesce(F.col("known")[value], F.lit(""))))
     dirty = F.col("known").isNotNull()
     return rows.select("doc_id", F.when(dirty, F.array_join(pieces, "")).otherwise(F.col("text")).alias("text"), F.when(dirty, F.size(found)).otherwise(0).cast("bigint").alias("n_entities"))
 

@@ -29,25 +29,28 @@ ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|xxxx|0123456|1234567|a
 
 
 def highest_entropy(value: Column) -> Column:
-    """Largest Shannon entropy, in bits, of any WINDOW consecutive ASCII characters."""
+    """Largest Shannon entropy, in bits, of any WINDOW consecutive ASCII characters.
+
+    Each step takes the character that enters the window and the one that leaves it.
+    """
 
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
-    def code(i: Column) -> Column:
-        return F.ascii(F.substring(value, i, F.lit(1)))
-
-    def slide(state: Column, i: Column) -> Column:
-        entering, leaving = code(i), F.when(i > WINDOW, code(i - WINDOW)).otherwise(-1)
+    def slide(state: Column, step: Column) -> Column:
+        entering, leaving, i = step["entering"], step["leaving"], state["i"] + 1
         counts = F.transform(state["counts"], lambda n, c: n + (c == entering).cast("int") - (c == leaving).cast("int"))
         gained, lost = F.get(state["counts"], entering), F.get(state["counts"], leaving)
         change = weight(gained + 1) - weight(gained) + F.when(leaving >= 0, weight(lost - 1) - weight(lost)).otherwise(0.0)
         total = state["total"] + F.when(entering == leaving, 0.0).otherwise(change)
         bits = F.when(i >= WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"), i.alias("i"))
 
-    empty = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), empty, slide, lambda state: state["best"])
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
+    late = F.slice(F.concat(F.array_repeat(F.lit(-1), WINDOW), codes), F.lit(1), F.size(codes))
+    steps = F.zip_with(codes, late, lambda entering, leaving: F.struct(entering.alias("entering"), leaving.alias("leaving")))
+    empty = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"), F.lit(0).alias("i"))
+    return F.aggregate(steps, empty, slide, lambda state: state["best"])
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

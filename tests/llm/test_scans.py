@@ -1,6 +1,14 @@
 """Scans of texts against brute-force versions, on made-up texts, keys and people."""
 
+import base64
+import random
 import re
+import time
+from collections import Counter
+from math import log2
+
+import pytest
+from pyspark.sql import functions as F
 
 from armazem.llm import decontamination, licenses, pii, secrets
 from tests.llm.rows import SCHEMA, collected, corpus, digest, prose, table
@@ -58,6 +66,52 @@ def test_licenses(spark):
     assert all(found[i].notices == [] and found[i].places == [] and found[i].score == 0 for i in (0, 1, 5, 6))
 
 
+def test_all_notices_in_one_text(spark):
+    """Every notice is found, alone or among all others, wherever it begins."""
+    notices = {name: text for name, (text, _) in licenses.NOTICES.items()}
+    texts = [*notices.values(), f" {prose(5, 40)} ".join(notices.values()), " ".join(reversed(notices.values())), " ".join(sorted(" ".join(notices.values()).split()))]
+    found = collected(licenses.scan_licenses(table(spark, texts * 2)))
+    for i, name in enumerate(notices):
+        assert name in found[i].notices and found[i].score == 1
+    assert sorted(found[8].notices) == sorted(found[9].notices) == sorted(notices) and found[10].notices == []
+
+
+def test_long_unbroken_texts(spark):
+    """A text with a megabyte of base64 takes no longer than one with as many words."""
+    # Without the letters of an allowed placeholder.
+    block = base64.b64encode(random.Random(1).randbytes(750_000)).decode().replace("x", "y").replace("X", "Y")
+    docs = table(spark, [f"key {block} end", f"{block} ann@example.com"])
+    started = time.monotonic()
+    found = collected(secrets.find_secrets(docs))
+    assert [(m.start, m.end) for m in found[0].entropy] == [(4, 4 + len(block))]
+    assert collected(pii.replace_personal_data(docs, "key"))[1].n_entities == 1
+    assert time.monotonic() - started < 120
+
+
+def test_entropy_of_every_window(spark):
+    rng = random.Random(3)
+    values = ["".join(rng.choice("abcdefgh0123456789XYZ"[: rng.randrange(2, 21)]) for _ in range(rng.randrange(20, 60))) for _ in range(50)]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", secrets.highest_entropy(F.col("v")).alias("bits")).collect()
+    for row in rows:
+        windows = [Counter(row.v[i : i + 20]).values() for i in range(len(row.v) - 19)]
+        assert row.bits == pytest.approx(max(-sum(n / 20 * log2(n / 20) for n in counts) for counts in windows), abs=1e-9)
+
+
+def test_known_names_without_title(spark):
+    # Made-up people.
+    text = "Mrs. Maria Smith met us. Later Maria Smith left; Smith, not Smithson, called."
+    row = collected(pii.replace_personal_data(table(spark, [text, "Maria Smith"]), "key"))
+    given, family = re.match(r"Mrs\. (\w+) (\w+) met", row[0].text).groups()
+    assert row[0].text == f"Mrs. {given} {family} met us. Later {given} {family} left; {family}, not Smithson, called."
+    assert row[0].n_entities == 3 and row[1].text == "Maria Smith"
+
+
+def test_exhausted_formats_grow(spark):
+    values = spark.createDataFrame([(f"Mr {c}-",) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"], "value string")
+    rows = pii.assign_surrogates(values, "key").collect()
+    assert len({row.surrogate for row in rows} - {row.value for row in rows}) == 26
+
+
 def test_surrogates(spark):
     # Made-up people and numbers.
     texts = [None, "", "Mail jo.doe7@mail3.example.com, +1 (017) 555-7713, 4539 1488 0343 6467", "Mrs. Maria Smith met Mr Smith at 10.1.2.3. jo.doe7@mail3.example.com", "Г-н Иван Петров", prose(1)]
