@@ -63,21 +63,16 @@ def column_violations(df: DataFrame, spec: TableSpec, rules=None) -> DataFrame:
 
 
 def check_table(df: DataFrame, spec: TableSpec, key: list[str] | None = None, extra: list | None = None) -> None:
-    """Primary key, column rules and ``extra`` (column, rule, predicate) checks in one aggregation.
+    """Primary key, column rules and ``extra`` (column, rule, predicate) checks.
 
-    Rule counts are taken per key in the map-side partial aggregate, so the
-    single shuffle carries one small row per key and task.
+    Rules are counted where the rows are; only the key is shuffled.
     """
     rules = column_rules(spec) + list(extra or [])
     counts = [F.count_if(pred).alias(f"r{i}") for i, (_, _, pred) in enumerate(rules)]
-    if key:
-        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"), *counts)
-        totals = [F.count_if(F.col("__n") > 1).alias("dup")] + [F.sum(f"r{i}").alias(f"r{i}") for i in range(len(rules))]
-        row = per_key.agg(*totals).first()
-    else:
-        row = df.agg(F.lit(0).alias("dup"), *counts).first()
+    row = df.agg(*counts).first() if counts else {}
+    repeated = repeated_keys(df, key).count() if key else 0
     broken = [f"{col} {rule}: {row[f'r{i}']}" for i, (col, rule, _) in enumerate(rules) if row[f"r{i}"]]
-    if row["dup"]:
-        broken.insert(0, f"{row['dup']} repeated keys {key}")
+    if repeated:
+        broken.insert(0, f"{repeated} repeated keys {key}")
     if broken:
         raise LoadError(f"{spec.name}: {'; '.join(broken)}")

@@ -51,16 +51,17 @@ def dimension_source_quality(src: Extracts) -> DataFrame:
 
 
 def key_profile(name: str, df: DataFrame) -> DataFrame:
-    """rows, distinct_ids, repeated_ids and extra_copies (rows beyond the distinct rows) of one table."""
-    per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    ids = per_id.agg(
-        F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_ids"), F.count_if(F.col("n") > 1).alias("repeated_ids")
-    )
-    distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
-    return ids.select(
-        F.lit(name).alias("table_name"), "rows", "distinct_ids", "repeated_ids",
-        (F.col("rows") - distinct_rows).alias("extra_copies"),
-    )
+    """rows, distinct_ids, repeated_ids and extra_copies (rows beyond the distinct rows) of one table.
+
+    Rows of one id are told apart by a 64-bit hash of all columns, so only ids and hashes are shuffled.
+    """
+    content = F.xxhash64(*df.columns, F.array(*[F.col(c).isNull() for c in df.columns]))
+    per_row = df.groupBy("id", content.alias("content")).agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_row.groupBy("id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct_rows"))
+    return per_id.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_ids"), F.count_if(F.col("n") > 1).alias("repeated_ids"),
+        F.coalesce(F.sum(F.col("n") - F.col("distinct_rows")), F.lit(0)).alias("extra_copies"),
+    ).select(F.lit(name).alias("table_name"), "*")
 
 
 def source_primary_key_duplicates(src: Extracts) -> DataFrame:

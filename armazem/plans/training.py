@@ -38,9 +38,11 @@ class ModelSettings:
     gbt_depth: int = 3
     gbt_step: float = 0.1
     seed: int = 42
-    #: Labelled rows that the classifiers are fitted on, about; a larger training split is thinned out by a
-    #: hash of its rows, so that forests stop growing with the data.  All test rows are scored.
+    #: Labelled rows that the classifiers are fitted on, about; a larger training split is sampled.  Every leaf of
+    #: a forest's deep trees is kept on the driver and grows with the rows, so a forest gets fewer.  All test rows
+    #: are scored.
     fit_rows: int = 1_000_000
+    forest_rows: int = 100_000
 
 
 @dataclass
@@ -117,10 +119,10 @@ def candidate(name: str, weight_sum: float, s: ModelSettings):
     raise ValueError(f"unknown model {name}")
 
 
-def _bounded(rows: DataFrame, most: int) -> DataFrame:
-    """About ``most`` of the rows, chosen by a hash of their values; all of them if there are no more."""
+def _bounded(rows: DataFrame, most: int, seed: int) -> DataFrame:
+    """About ``most`` rows of a stored table, chosen at random, copies independently; all of them if there are no more."""
     share = most / max(most, rows.count())
-    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return rows if share == 1 else rows.where(F.rand(seed) < share)
 
 
 def fit_and_save(
@@ -133,7 +135,7 @@ def fit_and_save(
     ``features`` column (and ``weight`` when ``uses_weights``).
     """
     settings = settings or ModelSettings()
-    train = _bounded(train, settings.fit_rows)
+    train = _bounded(train, settings.fit_rows, settings.seed)
     weights = features.balanced_weights(train)
     weighted = features.with_weights(train, weights).persist(StorageLevel.MEMORY_AND_DISK)
     weight_sum = float(weighted.agg(F.sum(models.WEIGHT)).first()[0] or 1.0)
@@ -145,7 +147,8 @@ def fit_and_save(
             else:
                 name = spec
                 estimator, uses_weights = candidate(name, weight_sum, settings)
-            model = models.fit(weighted if uses_weights else weighted.drop(models.WEIGHT), estimator, numeric)
+            rows = _bounded(weighted, settings.forest_rows, settings.seed) if name == "random_forest" else weighted
+            model = models.fit(rows if uses_weights else rows.drop(models.WEIGHT), estimator, numeric)
             run.fitted[name] = model
             models.save(model, run.model_path(name))
             saved.append(name)
