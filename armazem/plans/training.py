@@ -119,7 +119,7 @@ def candidate(name: str, weight_sum: float, s: ModelSettings):
     raise ValueError(f"unknown model {name}")
 
 
-def _bounded(rows: DataFrame, most: int, seed: int) -> DataFrame:
+def _bounded(rows: DataFrame, most: int, seed: int = 42) -> DataFrame:
     """About ``most`` rows of a stored table, chosen at random, copies independently; all of them if there are no more."""
     share = most / max(most, rows.count())
     return rows if share == 1 else rows.where(F.rand(seed) < share)

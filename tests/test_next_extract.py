@@ -36,12 +36,11 @@ def stored_rows(con, table):
     return {row[names.index(FACTS[table][1])]: dict(zip(names, row, strict=True)) for row in cur.fetchall()}
 
 
-@pytest.fixture(scope="module", params=["odd"])
-def folder(request, data_dir):
-    path = os.path.join(data_dir, request.param)
-    if not os.path.isdir(path):
-        pytest.skip(f"no {request.param} tables")
-    return path
+@pytest.fixture(scope="module")
+def folder(data_dir):
+    """The copy with nulls, repeated rows and repeated keys, where present."""
+    odd = os.path.join(data_dir, "odd")
+    return odd if os.path.isdir(odd) else os.path.join(data_dir, "sf0.01")
 
 
 def test_merge_report_and_stale_rows_match_reference_sql(spark, folder):
