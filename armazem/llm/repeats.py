@@ -1,6 +1,6 @@
 """Remove passages that also stand in an earlier document.
 
-Texts are sequences of units, words or bytes.  Every window of WINDOW units gets
+Texts are sequences of units, here words.  Every window of WINDOW units gets
 a Rabin-Karp hash; a unit goes if a window that covers it also starts in a
 document with a smaller doc_id.  Two exact steps keep the counting small:
 
@@ -9,8 +9,7 @@ document with a smaller doc_id.  Two exact steps keep the counting small:
   does.  Runs with the same content are counted first; all but the earliest
   document's go as a whole.
 * Single windows are compared only for the earliest runs whose anchor also leads
-  runs of other content, which is where repeated passages begin and end.  Words
-  are compared by counting window hashes, bytes by sorting suffixes.
+  runs of other content, which is where repeated passages begin and end.
 
 What is counted is combined before it is shuffled, so a passage that stands in a
 third of all documents costs no more than any other.
@@ -19,8 +18,6 @@ third of all documents costs no more than any other.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.llm.corpus import mix, powers, read_table, spaced_words, text_bytes, whole_text, window_hashes
-from armazem.llm.suffixes import earlier_owner
 from armazem.session import work_root
 
 WINDOW = 50
 ANCHOR = 25
-#: Most bytes whose suffixes are sorted together; must stay below suffixes.MOST_VALUES.
-GROUP_BYTES = 1_000_000
 #: Stands for a missing doc_id.
 NO_ID = -(1 << 63)
 WORDS = spaced_words(fold_case=False)
-BYTES = np.random.Generator(np.random.PCG64(12)).integers(1, 1 << 63, 256, np.uint64)
 Units = Callable[[np.ndarray], np.ndarray]
 
 
@@ -47,10 +40,6 @@ def word_units(text: np.ndarray) -> np.ndarray:
     return WORDS.hashes(text, *WORDS.spans(text))
 
 
-def byte_units(text: np.ndarray) -> np.ndarray:
-    return BYTES[text]
-
-
 def runs(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, content hash, first window and number of windows of each run."""
     count = len(units) - WINDOW + 1
@@ -99,14 +88,14 @@ def _find_windows(units: Units):
 def _shared_runs(docs: DataFrame, units: Units) -> DataFrame:
     """Runs whose anchor stands in several documents: doc_id, anchor, start and n.
 
-    `first` is the earliest document with the same run, `split` tells whether the
-    anchor leads runs of other content, and `total` counts the units of those runs.
+    `first` is the earliest document with the same run, and `split` tells whether the
+    anchor leads runs of other content.
     """
     found = docs.where(F.col("doc_id") != NO_ID).mapInArrow(_find_runs(units), "doc_id bigint, anchor bigint, content bigint, start int, n int")
-    firsts = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("n").alias("size"))
-    anchors = firsts.groupBy("anchor").agg((F.count("*") > 1).alias("split"), F.sum(F.col("size") + WINDOW).alias("total"), F.min("first").alias("least"), F.max("last").alias("most"))
-    anchors = anchors.where("least < most").select("anchor", "split", "total")
-    return found.join(firsts.join(anchors, "anchor").select("anchor", "content", "first", "split", "total"), ["anchor", "content"])
+    firsts = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    anchors = firsts.groupBy("anchor").agg((F.count("*") > 1).alias("split"), F.min("first").alias("least"), F.max("last").alias("most"))
+    anchors = anchors.where("least < most").select("anchor", "split")
+    return found.join(firsts.join(anchors, "anchor").select("anchor", "content", "first", "split"), ["anchor", "content"])
 
 
 def _count_windows(docs: DataFrame, units: Units) -> DataFrame:
@@ -132,72 +121,6 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_list("span").alias("gone"))
 
 
-def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that the windows of each `sorted` run cover, once for each document, with all their starts there."""
-    for batch in batches:
-        for doc, text, wanted in zip(batch.column(0), text_bytes(batch.column(1)), batch.column(2), strict=True):
-            start, count = (wanted.values.field(name).to_numpy() for name in ("start", "n"))
-            starts = {}
-            for anchor, first, last in zip(wanted.values.field("anchor").to_pylist(), start.tolist(), (start + count + WINDOW - 1).tolist(), strict=True):
-                starts.setdefault((anchor, text[first:last].tobytes()), []).append(first)
-            anchors, parts = zip(*starts, strict=True)
-            columns = [pa.array(anchors), pa.array(np.full(len(parts), doc.as_py())), pa.array(starts.values(), pa.list_(pa.int32())), pa.array(parts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "doc_id", "starts", "part"])
-
-
-def _sort_parts(rows: list[tuple]) -> pa.RecordBatch:
-    """Order the suffixes of some runs; return the windows that an earlier document has too."""
-    _, docs, starts, parts = zip(*rows, strict=True)
-    sizes = np.array([len(part) for part in parts])
-    begins = np.cumsum(sizes) - sizes
-    place = np.arange(sizes.sum()) - np.repeat(begins, sizes)
-    wanted = place <= np.repeat(sizes, sizes) - WINDOW
-    later = earlier_owner(np.frombuffer(b"".join(parts), np.uint8), np.repeat(np.array(docs), sizes), wanted, WINDOW)
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], later, [False]]).astype(np.int8)))
-    first, last = edges[::2], edges[1::2]
-    part = np.searchsorted(begins, first, "right") - 1
-    spans = [(docs[k], start + at, n) for k, at, n in zip(part.tolist(), place[first].tolist(), (last - first).tolist(), strict=True) for start in starts[k]]
-    return pa.RecordBatch.from_pylist([dict(zip(("doc_id", "start", "n"), row, strict=True)) for row in spans], pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32())]))
-
-
-def _sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the runs of whole anchors together, about GROUP_BYTES at a time; rows come ordered by anchor."""
-    held, size = [], 0
-    for _, group in groupby((row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)), itemgetter(0)):
-        rows = list(group)
-        more = sum(len(row[3]) for row in rows)
-        if held and size + more > GROUP_BYTES:
-            yield _sort_parts(held)
-            held, size = [], 0
-        held.extend(rows)
-        size += more
-    if held:
-        yield _sort_parts(held)
-
-
-def repeated_strings(docs: DataFrame) -> DataFrame:
-    """The windows of repeated_windows for bytes, found by sorting suffixes.
-
-    Runs with the same bytes are sorted once.  Equal windows have equal anchors,
-    so each anchor's runs are sorted apart from all others.  An anchor whose runs
-    exceed GROUP_BYTES would not fit one task; its windows are counted instead.
-    """
-    work_root(docs.sparkSession)
-    docs = _keyed(docs)
-    span, earliest = F.struct("start", "n"), (F.col("doc_id") == F.col("first")) & F.col("split")
-    marks = _shared_runs(docs, byte_units).groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("doc_id") > F.col("first"), span)).alias("gone"),
-        F.collect_list(F.when(earliest & (F.col("total") <= GROUP_BYTES), F.struct("anchor", "start", "n"))).alias("sorted"),
-        F.collect_list(F.when(earliest & (F.col("total") > GROUP_BYTES), span)).alias("open"),
-    ).checkpoint()
-    texts = docs.join(marks.where("size(sorted) > 0 or size(open) > 0").select("doc_id", "sorted", "open"), "doc_id")
-    parts = texts.where("size(sorted) > 0").select("doc_id", "text", "sorted").mapInArrow(_cut_runs, "anchor bigint, doc_id bigint, starts array<int>, part binary")
-    later = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sort_runs, "doc_id bigint, start int, n int").select("doc_id", span.alias("span"))
-    counted = _count_windows(texts.where("size(open) > 0").select("doc_id", "text", "open"), byte_units)
-    spans = marks.select("doc_id", F.explode("gone").alias("span")).union(later).union(counted)
-    return spans.groupBy("doc_id").agg(F.collect_list("span").alias("gone"))
-
-
 def covered(size: int, gone: pa.Scalar) -> np.ndarray:
     """Which of a text's units lie in the windows that are gone."""
     change = np.zeros(size + 1, np.int64)
@@ -218,15 +141,6 @@ def _strip_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(list(x), kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True)]], names=["doc_id", "n_words", "n_removed", "kept"])
 
 
-def _strip_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for text, gone in zip(text_bytes(batch.column(1)), batch.column(2), strict=True):
-            drop = covered(len(text), gone)
-            rows.append((len(text), int(drop.sum()), int(np.count_nonzero(np.diff(np.append(False, drop).astype(np.int8)) == 1)), text[~drop].tobytes()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(list(x), kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
     """Ids and texts without nulls, so that all joins with the texts share one shuffle of them."""
     return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), whole_text().alias("text"))
@@ -247,20 +161,6 @@ def drop_repeated_words(docs: DataFrame) -> DataFrame:
     return _with_gone(docs, repeated_windows(docs, word_units)).mapInArrow(_strip_words, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
-def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
-    """Remove bytes inside 50-byte strings that also start in a document with a smaller doc_id.
-
-    Returns doc_id, n_bytes, n_removed, n_spans and kept (binary: a cut may
-    split a character), with the rules of drop_repeated_words.
-    """
-    return _with_gone(docs, repeated_strings(docs)).mapInArrow(_strip_bytes, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-
-
 def run_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the words it keeps."""
     return drop_repeated_words(read_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
-
-
-def run_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the bytes it keeps."""
-    return drop_repeated_bytes(read_table(spark, folder, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

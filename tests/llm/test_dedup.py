@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from armazem.llm import exact_dedup, near_dedup, repeats
+from armazem.llm import exact_dedup, near_dedup, repeats, strings
 from armazem.llm.components import connected_components
 from armazem.llm.suffixes import suffix_order
 from tests.llm.rows import SCHEMA, collected, corpus, digest, edited, prose, table
@@ -64,15 +64,19 @@ def test_chains_are_one_component(spark):
     assert found == {**dict.fromkeys(range(41), 0), 90: 70, 70: 70}
 
 
-def strip(sequences, size):
-    """Units left after removing those that windows of earlier documents cover."""
-    seen, left = set(), []
+def strip_places(sequences, size):
+    """Places of the units that windows of earlier documents cover."""
+    seen, places = set(), []
     for units in sequences:
         windows = [tuple(units[i : i + size]) for i in range(len(units) - size + 1)]
-        gone = {k for i, window in enumerate(windows) if window in seen for k in range(i, i + size)}
+        places.append({k for i, window in enumerate(windows) if window in seen for k in range(i, i + size)})
         seen.update(windows)
-        left.append([unit for k, unit in enumerate(units) if k not in gone])
-    return left
+    return places
+
+
+def strip(sequences, size):
+    """Units left after removing those that windows of earlier documents cover."""
+    return [[unit for k, unit in enumerate(units) if k not in gone] for units, gone in zip(sequences, strip_places(sequences, size), strict=True)]
 
 
 def test_repeated_words(spark):
@@ -83,15 +87,30 @@ def test_repeated_words(spark):
         assert tuple(found[i]) == (i, len(words[i]), len(words[i]) - len(left), " ".join(left))
 
 
-@pytest.mark.parametrize("group_bytes", [repeats.GROUP_BYTES, 2_000])
-def test_repeated_bytes(spark, monkeypatch, group_bytes):
-    """By sorting suffixes, and by counting the windows of anchors with too many runs to sort."""
-    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
-    texts = corpus()
-    found = collected(repeats.drop_repeated_bytes(table(spark, texts)))
+def texts_with_a_common_phrase():
+    """A phrase in several hundred contexts, a long periodic text, and one long text without spaces."""
+    phrase = "the same phrase of some length stands here"
+    texts = [f"{i * 7919 % 1000} {phrase} {i * i % 50}{phrase if i % 9 == 0 else ''}" for i in range(300)]
+    return [*texts, "ab" * 9000, "xab" + "ab" * 5000, "".join(prose(8, 20_000).split()), phrase * 30]
+
+
+@pytest.mark.parametrize(("block_bytes", "most_pieces"), [(4_000_000, 4096), (3_000, 4096), (3_000, 2)])
+def test_repeated_bytes(spark, block_bytes, most_pieces):
+    """In one block, in many, and with most anchors split into single windows."""
+    texts = corpus() + texts_with_a_common_phrase()
+    found = collected(strings.drop_repeated_bytes(table(spark, texts), block_bytes, most_pieces))
     data = [(text or "").encode() for text in texts]
-    for i, left in enumerate(strip(data, 50)):
-        assert (found[i].n_bytes, found[i].n_removed, bytes(found[i].kept)) == (len(data[i]), len(data[i]) - len(left), bytes(left))
+    places = strip_places(data, 50)
+    for i, gone in enumerate(places):
+        left = bytes(byte for k, byte in enumerate(data[i]) if k not in gone)
+        spans = sum(k - 1 not in gone for k in gone)
+        assert tuple(found[i]) == (i, len(data[i]), len(gone), spans, left)
+
+
+def test_rows_without_id_keep_their_text(spark):
+    text = prose(5)
+    rows = strings.drop_repeated_bytes(spark.createDataFrame([(None, text), (None, text), (3, text), (4, text), (4, text)], "doc_id int, text string")).collect()
+    assert sorted((row.doc_id or 0, row.n_removed) for row in rows) == [(0, 0), (0, 0), (3, 0), (4, len(text)), (4, len(text))]
 
 
 def test_suffix_order():
@@ -105,5 +124,5 @@ def test_suffix_order():
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
-    for operator in (exact_dedup.mark_copies, exact_dedup.drop_copies, near_dedup.near_groups, near_dedup.drop_near_copies, repeats.drop_repeated_words, repeats.drop_repeated_bytes):
+    for operator in (exact_dedup.mark_copies, exact_dedup.drop_copies, near_dedup.near_groups, near_dedup.drop_near_copies, repeats.drop_repeated_words, strings.drop_repeated_bytes):
         assert operator(docs).count() == 0
