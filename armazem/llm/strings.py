@@ -81,6 +81,15 @@ def pieces(text: np.ndarray, bits: int, common: np.ndarray) -> tuple[np.ndarray,
     return anchor[run], mix((prefix[start + size + WINDOW - 1] - prefix[start]) * inverse[start] + size.astype(np.uint64)), start, size
 
 
+def _contents(parts: tuple[bytes, ...]) -> list[int]:
+    """The content hashes of pieces, as `pieces` gives them."""
+    sizes = np.array([len(part) for part in parts])
+    begins = np.cumsum(sizes) - sizes
+    power, _ = powers(int(sizes.max()))
+    units = BYTES[np.frombuffer(b"".join(parts), np.uint8)] * power[np.arange(sizes.sum()) - np.repeat(begins, sizes)]
+    return mix(np.add.reduceat(units, begins) + (sizes - WINDOW + 1).astype(np.uint64)).view(np.int64).tolist()
+
+
 def _block_pieces(docs: pa.Table, skip: set, bits: int, common: np.ndarray) -> Iterator[tuple[int, np.ndarray, tuple]]:
     """Documents of a block with their pieces, but for those to skip and those without an id."""
     for doc, text in zip(docs["doc_id"].to_pylist(), text_bytes(docs["text"].combine_chunks()), strict=True):
@@ -145,7 +154,7 @@ def _copies(notes: pa.Table) -> set:
 
 def _send_pieces(bits: int):
     def find(docs: pa.Table, notes: pa.Table) -> pa.Table:
-        """Each different piece of a block whose anchor is shared, with the first and last document that has it."""
+        """Each different piece of a block whose anchor is shared, with the first document that has it, and whether several have it."""
         shared, common = _known_places(notes, "shared"), _known_places(notes, "common")
         texts, found = [], []
         for doc, text, (anchor, content, start, count) in _block_pieces(docs, _copies(notes), bits, common):
@@ -163,8 +172,8 @@ def _send_pieces(bits: int):
                 least, most = np.minimum.reduceat(owner[order], first), np.maximum.reduceat(owner[order], first)
                 at = order[first]
                 cuts = [texts[k][a:b].tobytes() for k, a, b in zip(text[at].tolist(), start[at].tolist(), (start[at] + count[at] + WINDOW - 1).tolist(), strict=True)]
-                rows = list(zip(key[at].view(np.int64).tolist(), content[at].view(np.int64).tolist(), least.tolist(), most.tolist(), cuts, strict=True))
-        return _table(rows, {"key": pa.int64(), "content": pa.int64(), "least": pa.int64(), "most": pa.int64(), "part": pa.binary()}, block=docs["block"][0] if len(docs) else notes["block"][0])
+                rows = list(zip(key[at].view(np.int64).tolist(), least.tolist(), (least < most).tolist(), cuts, strict=True))
+        return _table(rows, {"key": pa.int64(), "least": pa.int64(), "several": pa.bool_(), "part": pa.binary()}, block=docs["block"][0] if len(docs) else notes["block"][0])
 
     return find
 
@@ -176,11 +185,11 @@ def _settle(rows: list[tuple]) -> list[pa.RecordBatch]:
     windows in `gone`, which earlier documents have in other pieces.
     """
     owners, leads = {}, {}
-    for _, key, _, least, _, part in rows:
+    for _, key, least, _, part in rows:
         if part not in owners:
             leads[key] = leads.get(key, 0) + 1
         owners[part] = min(least, owners.get(part, least))
-    mixed = list({part: None for _, key, _, _, _, part in rows if leads.get(key, 0) > 1})
+    mixed = list({part: None for _, key, _, _, part in rows if leads.get(key, 0) > 1})
     spans = {}
     if mixed:
         sizes = np.array([len(part) for part in mixed])
@@ -190,9 +199,12 @@ def _settle(rows: list[tuple]) -> list[pa.RecordBatch]:
         edges = np.flatnonzero(np.diff(np.concatenate([[False], later, [False]]).astype(np.int8)))
         for k, start, count in zip((np.searchsorted(begins, edges[::2], "right") - 1).tolist(), place[edges[::2]].tolist(), (edges[1::2] - edges[::2]).tolist(), strict=True):
             spans.setdefault(mixed[k], []).append({"start": start, "n": count})
-    told = [(block, content, owners[part], spans.get(part)) for block, _, content, least, most, part in rows if most > owners[part] or part in spans and least == owners[part]]
+    told = [(block, part, owners[part], spans.get(part)) for block, _, least, several, part in rows if several or least > owners[part] or part in spans]
+    if not told:
+        return []
+    blocks, parts, firsts, gone = zip(*told, strict=True)
     kinds = {"block": pa.int32(), "content": pa.int64(), "first": pa.int64(), "gone": pa.list_(pa.struct([("start", pa.int32()), ("n", pa.int32())]))}
-    return _table(told, kinds).combine_chunks().to_batches() if told else []
+    return _table(list(zip(blocks, _contents(parts), firsts, gone, strict=True)), kinds).to_batches()
 
 
 def _sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +277,7 @@ def drop_repeated_bytes(docs: DataFrame, block_bytes: int = BLOCK_BYTES, most_pi
     copies = _later_copies(docs, block)
     lists = texts.applyInArrow(_list_anchors(bits), "block int, bin int, keys binary, kinds binary")
     shared = lists.groupBy("bin").applyInArrow(_compare_anchors(most_pieces), "bin int, block int, shared binary, common binary")
-    sent = texts.cogroup(shared.unionByName(copies, allowMissingColumns=True).groupBy("block")).applyInArrow(_send_pieces(bits), "block int, key long, content long, least long, most long, part binary")
+    sent = texts.cogroup(shared.unionByName(copies, allowMissingColumns=True).groupBy("block")).applyInArrow(_send_pieces(bits), "block int, key long, least long, several boolean, part binary")
     told = sent.repartition("key").sortWithinPartitions("key").mapInArrow(_sort_pieces, "block int, content long, first long, gone array<struct<start:int,n:int>>")
     split = shared.where("length(common) > 0").select("block", "bin", "common")
     notes = told.unionByName(copies, allowMissingColumns=True).unionByName(split, allowMissingColumns=True)
