@@ -3,12 +3,15 @@
 Texts reach Python workers as Arrow columns.  Words are hashed straight from
 their UTF-8 bytes with polynomial (Rabin-Karp) sums modulo 2**64: the hash of
 any stretch is a difference of two prefix sums, so no word string is built.
+Such sums can agree for different texts of a thousand letters and more, so very
+long words get a BLAKE2 hash instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 BLOCK_BYTES = 1 << 20
+LONG_WORD = 256
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,7 +89,9 @@ class Words:
     def __init__(self, word_bytes: np.ndarray, fold_case: bool):
         self.word_bytes = word_bytes
         self.values = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 256, np.uint64)
+        self.folded = np.arange(256, dtype=np.uint8)
         if fold_case:
+            self.folded[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
             self.values[ord("A") : ord("Z") + 1] = self.values[ord("a") : ord("z") + 1]
 
     def spans(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +115,9 @@ class Words:
             start, end = starts[done:upto] - first, ends[done:upto] - first
             found[done:upto] = mix((prefix[end] - prefix[start]) * inverse[start])
             done = upto
+        for k in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+            word = self.folded[data[starts[k] : ends[k]]]
+            found[k] = int.from_bytes(blake2b(word.tobytes(), digest_size=8).digest(), "little")
         return found
 
 

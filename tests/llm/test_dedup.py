@@ -8,6 +8,7 @@ import pytest
 
 from armazem.llm import exact_dedup, near_dedup, repeats, strings
 from armazem.llm.components import connected_components
+from armazem.llm.corpus import spaced_words
 from armazem.llm.suffixes import suffix_order
 from tests.llm.rows import SCHEMA, collected, corpus, digest, edited, prose, table
 
@@ -94,6 +95,16 @@ def texts_with_a_common_phrase():
     return [*texts, "ab" * 9000, "xab" + "ab" * 5000, "".join(prose(8, 20_000).split()), phrase * 30]
 
 
+def test_long_words_that_differ_have_different_hashes():
+    """Two words of the letters a and b whose plain polynomial sums agree, in either case."""
+    signs = [bin(k).count("1") % 2 for k in range(4096)]
+    one, other = ("".join(pair[sign] for sign in signs) for pair in ("ab", "ba"))
+    words = spaced_words(fold_case=True)
+    text = np.frombuffer(f"{one} {other} {one.upper()} short SHORT".encode(), np.uint8)
+    first, second, upper, short, short_upper = words.hashes(text, *words.spans(text)).tolist()
+    assert first == upper and first != second and short == short_upper
+
+
 @pytest.mark.parametrize(("block_bytes", "most_pieces"), [(4_000_000, 4096), (3_000, 4096), (3_000, 2)])
 def test_repeated_bytes(spark, block_bytes, most_pieces):
     """In one block, in many, and with most anchors split into single windows."""
