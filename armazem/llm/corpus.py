@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 BASE = 0x9E3779B97F4A7C15
 BLOCK_BYTES = 1 << 20
 LONG_WORD = 256
+#: Fewer groups than HOT_GROUPS can hold over a HOT_GROUPS-th of all rows; the rows of each go to SALTS tasks.
+HOT_GROUPS, SALTS = 1000, 64
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +37,20 @@ def sized(rows: DataFrame, count: int, limit: int = 1_000_000) -> DataFrame:
     return F.broadcast(rows) if count <= limit else rows
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, how: str = "inner") -> DataFrame:
+    """Join `rows`, which have a doc_id, with the one row of their group; no task gets a large group whole.
+
+    Column `size` of `groups` counts a group's rows and is dropped.  `groups` is read
+    three times, so it should be stored.
+    """
+    groups = groups.withColumn("__large", F.col(size) * HOT_GROUPS > groups.select(F.sum(size)).scalar())
+    large = F.broadcast(groups.where("__large").select(*keys, "__large"))
+    salt = F.when(F.col("__large"), F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).otherwise(0)
+    rows = rows.join(large, keys, "left").withColumn("__salt", salt).drop("__large")
+    salts = F.sequence(F.lit(0), F.when(F.col("__large"), SALTS - 1).otherwise(0))
+    return rows.join(groups.withColumn("__salt", F.explode(salts)).drop("__large", size), [*keys, "__salt"], how).drop("__salt")
+
+
 def whole_text(column: str = "text"):
     """The text itself; null counts as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -2,7 +2,8 @@
 
 Texts are merged in three steps: inside each input partition (Spark's partial
 aggregate), then per digest and salt, so that a text with millions of copies is
-spread over many tasks, and last over the salts.  Every step groups by the text
+spread over many tasks, and last over the salts.  The salt is that of the input
+partition, which so passes each text on once.  Every step groups by the text
 itself, so texts are compared in full; the digest only orders the comparison.
 """
 
@@ -11,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.llm.corpus import read_table, whole_text
+from armazem.llm.corpus import join_groups, read_table, whole_text
+from armazem.session import work_root
 
 SALTS = 16
 #: Orders rows without an id below all others.
@@ -20,7 +22,7 @@ LEAST_ID = -(1 << 63)
 
 def _hashed(docs: DataFrame, *extra) -> DataFrame:
     rows = docs.select(whole_text().alias("text"), F.col("doc_id"), *extra)
-    return rows.select(F.sha2("text", 256).alias("digest"), "*", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))
+    return rows.select(F.sha2("text", 256).alias("digest"), "*", F.pmod(F.spark_partition_id(), F.lit(SALTS)).alias("salt"))
 
 
 def text_groups(docs: DataFrame) -> DataFrame:
@@ -40,13 +42,15 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     Members find their group by digest.  Should two different texts ever share
     one, the job fails instead of mixing them up.
     """
+    work_root(docs.sparkSession)
     clash = F.raise_error(F.lit("two different texts share a SHA-256 digest"))
     groups = text_groups(docs).groupBy("digest").agg(
         F.max("keep_id").alias("keep_id"),
         F.when(F.count("*") > 1, clash.cast("bigint")).otherwise(F.max("group_size")).alias("group_size"),
     )
+    groups = groups.withColumn("members", F.col("group_size")).checkpoint()
     members = docs.select("doc_id", F.sha2(whole_text(), 256).alias("digest"))
-    return members.join(groups, "digest").select(
+    return join_groups(members, groups, ["digest"], "members").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")
     )
 

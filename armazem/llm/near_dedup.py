@@ -17,6 +17,7 @@ check compares the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armazem.llm.components import connected_components
-from armazem.llm.corpus import mix, read_table, sized, spaced_words, text_bytes, whole_text, window_hashes
+from armazem.llm.corpus import join_groups, mix, read_table, sized, spaced_words, text_bytes, whole_text, window_hashes
 from armazem.session import work_root
 
 SHINGLE_WORDS = 4
@@ -74,15 +75,14 @@ def bands(bins: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, first, second, buckets = [], [], [], []
+        sizes, keys, buckets = [], [], []
         for text in text_bytes(batch.column(1)):
             elements = shingle_set(text)
             sizes.append(len(elements))
-            first.append(int(elements.sum(dtype=np.uint64).view(np.int64)))
-            second.append(int(mix(elements).sum(dtype=np.uint64).view(np.int64)))
+            keys.append(blake2b(elements.tobytes(), digest_size=16).digest())
             buckets.append(bands(sketch(elements)).view(np.int64) if len(elements) else None)
-        columns = [batch.column(0), *[pa.array(x, pa.int64()) for x in (sizes, first, second)], pa.array(buckets, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "set_a", "set_b", "buckets"])
+        columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "set_key", "buckets"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,14 +120,14 @@ def near_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     work_root(spark)
     docs = docs.select("doc_id", whole_text().alias("text"))
-    described = docs.mapInArrow(_describe, "doc_id bigint, n bigint, set_a bigint, set_b bigint, buckets array<bigint>").checkpoint()
-    # Equal sets count as one document from here on, so groups of copies stay small.
-    sets = described.where("n > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("buckets").alias("buckets")
+    described = docs.mapInArrow(_describe, "doc_id bigint, n bigint, set_key binary, buckets array<bigint>").checkpoint()
+    # Sets with an equal cryptographic digest count as one document from here on, so groups of copies stay small.
+    sets = described.groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("buckets").alias("buckets"), F.count("*").alias("copies")
     )
-    members = sets.select("doc_id", "n", F.explode("buckets").alias("bucket"))
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "n")).alias("pivot"))
-    inside = members.join(pivots, "bucket").where("doc_id != pivot.doc_id").select("bucket", "doc_id", "n", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.n").alias("pivot_n")).checkpoint()
+    members = sets.where("doc_id is not null").select("doc_id", "n", F.explode("buckets").alias("bucket"))
+    pivots = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "n")).alias("pivot"), F.count("*").alias("members")).where("members > 1").checkpoint()
+    inside = join_groups(members, pivots, ["bucket"], "members").where("doc_id != pivot.doc_id").select("bucket", "doc_id", "n", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.n").alias("pivot_n")).checkpoint()
     ids = inside.select("doc_id").union(inside.select("pivot")).distinct().checkpoint()
     shingles = docs.join(sized(ids, ids.count()), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_shingles, "doc_id bigint, shingles binary").checkpoint()
 
@@ -138,9 +138,10 @@ def near_groups(docs: DataFrame) -> DataFrame:
     more = _links_in_blocks(inside, parts, shingles)
     if not more.isEmpty():
         parts = connected_components(links.union(more))
-    parts = sets.select("set_a", "set_b", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("set_a", "set_b", F.coalesce("component", "doc_id").alias("component"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return described.select("doc_id", "n", "set_a", "set_b").join(parts, ["set_a", "set_b"], "left").select(
+    parts = sets.select("set_key", "doc_id", "copies").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    parts = parts.select("set_key", "copies", F.coalesce("component", "doc_id").alias("component")).checkpoint()
+    component = F.when(F.col("doc_id").isNull() | (F.col("n") == 0), F.col("doc_id")).otherwise(F.col("component"))
+    return join_groups(described.select("doc_id", "n", "set_key"), parts, ["set_key"], "copies").select(
         "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
     )
 
@@ -169,7 +170,7 @@ def _links_in_blocks(inside: DataFrame, parts: DataFrame, shingles: DataFrame) -
         return F.greatest(F.ceil(docs / BLOCK_DOCS), F.ceil(size / BLOCK_SHINGLES)).cast("int")
 
     sizes = known.groupBy("family").agg(blocks(outside).alias("outside_blocks"), blocks(F.lit(True)).alias("blocks"), F.count("*").alias("members"))
-    dealt = known.join(sizes.where("members > 1 and outside_blocks > 0"), "family")
+    dealt = join_groups(known, sizes.where("members > 1 and outside_blocks > 0").checkpoint(), ["family"], "members")
     own = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     rows = dealt.where(outside).select("family", own("outside_blocks").alias("i"), every("blocks").alias("j"), "doc_id", "part", F.lit(True).alias("outsider"))
@@ -178,9 +179,9 @@ def _links_in_blocks(inside: DataFrame, parts: DataFrame, shingles: DataFrame) -
 
 
 def _link_block(block: pa.Table) -> pa.Table:
-    """Links between the outsiders and the members of a block that lie in different components."""
+    """Links between outsiders and members of a block, as many as it takes to join their components."""
     outsider = block["outsider"].to_numpy()
-    ids, part = block["doc_id"].to_numpy(), block["part"].to_numpy()
+    ids, part = block["doc_id"].to_numpy(), block["part"].to_numpy().copy()
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["shingles"]]
     lengths = np.array([len(x) for x in sets])
     rows = np.repeat(np.arange(len(sets)), lengths)
@@ -194,8 +195,14 @@ def _link_block(block: pa.Table) -> pa.Table:
         present[rows[lo:hi], codes[lo:hi] - first] = 1
         common += present[outsider] @ present[~outsider].T
     union = lengths[outsider][:, None] + lengths[~outsider] - common
-    x, y = np.nonzero((common * 100 >= union * PERCENT) & (part[outsider][:, None] != part[~outsider]))
-    x, y = ids[outsider][x], ids[~outsider][y]
+    linked = common * 100 >= union * PERCENT
+    members, links = np.flatnonzero(~outsider), []
+    for i, near in zip(np.flatnonzero(outsider), linked, strict=True):
+        near = members[near]
+        joined, first = np.unique(part[near], return_index=True)
+        links += [(ids[i], ids[j]) for j in near[first[joined != part[i]]]]
+        part[np.isin(part, joined)] = part[i]
+    x, y = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"a": np.maximum(x, y), "b": np.minimum(x, y)})
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.llm.corpus import mix, powers, read_table, spaced_words, text_bytes, whole_text, window_hashes
+from armazem.llm.corpus import join_groups, mix, powers, read_table, spaced_words, text_bytes, whole_text, window_hashes
 from armazem.session import work_root
 
 WINDOW = 50
@@ -92,17 +92,19 @@ def _shared_runs(docs: DataFrame, units: Units) -> DataFrame:
     anchor leads runs of other content.
     """
     found = docs.where(F.col("doc_id") != NO_ID).mapInArrow(_find_runs(units), "doc_id bigint, anchor bigint, content bigint, start int, n int")
-    firsts = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    firsts = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("copies"))
     anchors = firsts.groupBy("anchor").agg((F.count("*") > 1).alias("split"), F.min("first").alias("least"), F.max("last").alias("most"))
     anchors = anchors.where("least < most").select("anchor", "split")
-    return found.join(firsts.join(anchors, "anchor").select("anchor", "content", "first", "split"), ["anchor", "content"])
+    shared = firsts.join(anchors, "anchor").select("anchor", "content", "first", "split", "copies").checkpoint()
+    return join_groups(found, shared, ["anchor", "content"], "copies")
 
 
 def _count_windows(docs: DataFrame, units: Units) -> DataFrame:
     """Windows of the `open` runs that an earlier document has too: doc_id and span."""
     windows = docs.mapInArrow(_find_windows(units), "doc_id bigint, window bigint, start int")
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("window", "first")
-    return windows.join(earliest, "window").where("doc_id > first").select("doc_id", F.struct("start", F.lit(1).alias("n")).alias("span"))
+    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("copies"))
+    earliest = earliest.where("first < last").select("window", "first", "copies").checkpoint()
+    return join_groups(windows, earliest, ["window"], "copies").where("doc_id > first").select("doc_id", F.struct("start", F.lit(1).alias("n")).alias("span"))
 
 
 def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:

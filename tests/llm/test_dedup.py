@@ -8,7 +8,7 @@ import pytest
 
 from armazem.llm import exact_dedup, near_dedup, repeats, strings
 from armazem.llm.components import connected_components
-from armazem.llm.corpus import spaced_words
+from armazem.llm.corpus import join_groups, spaced_words
 from armazem.llm.suffixes import suffix_order
 from tests.llm.rows import SCHEMA, collected, corpus, digest, edited, prose, table
 
@@ -65,6 +65,17 @@ def test_chains_are_one_component(spark):
     assert found == {**dict.fromkeys(range(41), 0), 90: 70, 70: 70}
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_of_a_large_group_keep_their_group(spark, how):
+    keys = [i if i % 3 else 0 for i in range(3000)] + [None]
+    rows = spark.createDataFrame(list(enumerate(keys)), "doc_id bigint, key bigint")
+    groups = spark.createDataFrame([(key, str(key), keys.count(key)) for key in set(keys) - {None, 1}], "key bigint, name string, n bigint")
+    found = join_groups(rows, groups, ["key"], "n", how)
+    assert found.columns == ["key", "doc_id", "name"]
+    named = {i: None if key in (None, 1) else str(key) for i, key in enumerate(keys)}
+    assert sorted((row.doc_id, row.name) for row in found.collect()) == [(i, name) for i, name in named.items() if name or how == "left"]
+
+
 def strip_places(sequences, size):
     """Places of the units that windows of earlier documents cover."""
     seen, places = set(), []
