@@ -14,10 +14,12 @@ never share one and none is a value that occurs itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armazem.llm.corpus import read_table, whole_text
+from armazem.llm.corpus import join_groups, read_table, whole_text
 from armazem.session import work_root
 
 WOMAN, MAN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа)", r"(?:Mr|Herr|Monsieur|Señor|Sr|Г-н)"
@@ -66,47 +68,58 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(F.substring(number, F.lit(1), F.length(number) - 1), ((10 - total % 10) % 10).cast("string"))
 
 
-def _rename(name: Column, key: str, attempt: int) -> Column:
-    """Keep the title; replace each name by itself, so that a surname alone gets the same surrogate."""
+def _longer(value: Column, attempt: int) -> Column:
+    """The value with letters or digits added after SAME_LENGTH attempts, in its own script."""
+    more = max(0, attempt + 1 - SAME_LENGTH)
+    letter = F.when(value.rlike("[А-яЁё]"), "я" * more).otherwise("x" * more)
+    return F.when(value.contains("@"), F.concat(letter, value)).otherwise(F.concat(value, F.when(value.rlike(r"^\p{L}"), letter).otherwise("0" * more)))
+
+
+def _seed(value: Column, key: str, attempt: int) -> Column:
+    return F.sha2(F.concat(F.lit(f"{key}:{attempt}:"), value), 256)
+
+
+def _rename(name: Column, family: Column, key: str, attempt: int) -> Column:
+    """Keep the title and replace each given name by itself; `family` is the new surname."""
     words = F.split(name, " ")
     last = F.size(words) - 1
 
     def other(word: Column, i: Column) -> Column:
-        seed = F.sha2(F.concat(F.lit(f"{key}:{attempt}:"), word), 256)
-        given = F.when(F.lit(False), word)
+        seed = _seed(word, key, attempt)
+        given = F.when(F.lit(attempt >= SAME_LENGTH), _disguise(_longer(word, attempt), seed))
         for (gender, script), names in GIVEN.items():
             fits = F.get(words, F.lit(0)).rlike(WOMAN if gender == "woman" else MAN) & (word.rlike("[А-яЁё]") == F.lit(script == "cyrillic"))
             others = F.array_remove(F.array(*map(F.lit, names)), word)
             given = given.when(fits, F.get(others, F.pmod(F.xxhash64(seed), F.size(others)).cast("int")))
-        return F.when(i == 0, word).when(i < last, given).otherwise(_disguise(word, seed))
+        return F.when(i == 0, word).when(i < last, given).otherwise(family)
 
     return F.array_join(F.transform(words, other), " ")
 
 
 def surrogate(value: Column, key: str, attempt: int = 0) -> Column:
-    """The surrogate of a detected value; each attempt gives another one, at last longer ones."""
-    more = max(0, attempt + 1 - SAME_LENGTH)
-    value = F.concat(F.when(value.contains("@"), "x" * more).otherwise(""), value, F.when(value.contains("@"), "").when(value.rlike(r"^\p{L}"), "x" * more).otherwise("0" * more)) if more else value
-    seed = F.sha2(F.concat(F.lit(f"{key}:{attempt}:"), value), 256)
+    """The surrogate of an address, a number or a surname; each attempt gives another one, at last longer ones."""
+    value = _longer(value, attempt)
+    seed = _seed(value, key, attempt)
     ending = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
     email = F.concat(_disguise(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), seed), ending)
     address = F.concat_ws(".", *[_draw(seed, F.lit(i), 254) + 1 for i in range(4)])
     return (
-        F.when(value.contains("@"), email).when(value.rlike(f"^{IP}$"), address).when(value.rlike(f"^{CARD}$"), _with_check_digit(_disguise(value, seed)))
-        .when(value.rlike(r"^\p{L}"), _rename(value, key, attempt)).otherwise(_disguise(value, seed))
+        F.when(value.contains("@"), email).when(value.rlike(f"^{IP}$"), address)
+        .when(value.rlike(f"^{CARD}$"), _with_check_digit(_disguise(value, seed))).otherwise(_disguise(value, seed))
     )
 
 
-def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """Give each distinct value a surrogate of its own: value, surrogate.
+def _draw_all(values: DataFrame, draw: Callable[[int], Column]) -> DataFrame:
+    """Give each row's value a surrogate of its own: value, surrogate.
 
-    Where several values draw the same one, the first in order keeps it and the
-    others draw again, as do those that draw an existing value.
+    `draw` makes an attempt's surrogates from the columns of `values`.  Where
+    several values draw the same one, the first in order keeps it and the others
+    draw again, as do those that draw an existing value.
     """
-    values = values.distinct().checkpoint()
+    values = values.checkpoint()
     done, waiting, attempt = None, values, 0
     while True:
-        drawn = waiting.select("value", surrogate(F.col("value"), key, attempt).alias("surrogate"))
+        drawn = waiting.select("value", draw(attempt).alias("surrogate"))
         free = drawn.groupBy("surrogate").agg(F.min("value").alias("value")).join(values.select(F.col("value").alias("surrogate")), "surrogate", "left_anti")
         if done is not None:
             free = free.join(done.select("surrogate"), "surrogate", "left_anti")
@@ -117,6 +130,27 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
             return done
 
 
+def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
+    """Give each distinct value a surrogate of its own: value, surrogate.
+
+    Surnames come first, so that all members of a family keep a common one.
+    Then each person gets given names, whatever title stands before the name.
+    """
+    values = values.distinct().checkpoint()
+    value = F.col("value")
+    named = value.rlike(r"^\p{L}") & ~value.contains("@")
+    plain = _draw_all(values.where(~named), lambda attempt: surrogate(value, key, attempt))
+
+    names = F.regexp_replace(value, r"^\S+ ", "")
+    person = F.concat(F.when(value.rlike(rf"^{WOMAN}[. ]"), "Mrs ").otherwise("Mr "), names)
+    people = values.where(named).select("value", F.regexp_extract(value, r"^\S+ ", 0).alias("title"), person.alias("person"), F.regexp_extract(value, r"\S+$", 0).alias("surname"))
+    surnames = _draw_all(people.select(F.col("surname").alias("value")).distinct(), lambda attempt: surrogate(value, key, attempt))
+    persons = people.select(F.col("person").alias("value"), "surname").distinct().join(surnames.toDF("surname", "family"), "surname")
+    persons = _draw_all(persons, lambda attempt: _rename(value, F.col("family"), key, attempt)).toDF("person", "renamed")
+    renamed = F.concat("title", F.regexp_replace("renamed", r"^\S+ ", ""))
+    return plain.union(people.join(persons, "person").select("value", renamed.alias("surrogate")))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in each text: doc_id, text and n_entities, one row per row of `docs`.
 
@@ -127,7 +161,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all(F.col("text"), F.lit(ENTITY), F.lit(0))
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
     hits = docs.where(F.col("text").rlike(ENTITY)).select("doc_id", "text_key", F.explode(F.array_distinct(found)).alias("value")).distinct().checkpoint()
-    pairs = hits.join(assign_surrogates(hits.select("value"), key), "value")
+    assigned = assign_surrogates(hits.select("value"), key).join(hits.groupBy("value").agg(F.count("*").alias("n")), "value")
+    pairs = join_groups(hits, assigned.checkpoint(), ["value"], "n")
     pairs = pairs.select("doc_id", "text_key", "value", "surrogate", F.lit(False).alias("untitled"))
     names = pairs.where(F.col("value").rlike(rf"^{NAME}$"))
     for title in (r"^\S+ ", r"^.* "):  # the whole name, and the surname

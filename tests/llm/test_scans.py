@@ -112,6 +112,16 @@ def test_exhausted_formats_grow(spark):
     assert len({row.surrogate for row in rows} - {row.value for row in rows}) == 26
 
 
+def test_families_keep_a_common_surname(spark):
+    # Made-up people: more namesakes than there are given names to draw from.
+    people = [f"Mr {c}lan Smith" for c in "ABCDEFGHIJKLMNOPQRST"] + ["Mrs Maria Smith", "Ms. Maria Smith", "Mr Smith", "Г-н Иван Петров", "Г-н Петров"]
+    found = {row.value: row.surrogate for row in pii.assign_surrogates(spark.createDataFrame([(name,) for name in people], "value string"), "key").collect()}
+    assert len(set(found.values())) == len(found) == len(people)
+    assert len({found[name].split()[-1] for name in people if name.endswith("Smith")}) == 1
+    assert found["Mrs Maria Smith"].split()[1:] == found["Ms. Maria Smith"].split()[1:]
+    assert found["Г-н Иван Петров"].split()[-1] == found["Г-н Петров"].split()[-1] != "Петров"
+
+
 def test_surrogates(spark):
     # Made-up people and numbers.
     texts = [None, "", "Mail jo.doe7@mail3.example.com, +1 (017) 555-7713, 4539 1488 0343 6467", "Mrs. Maria Smith met Mr Smith at 10.1.2.3. jo.doe7@mail3.example.com", "Г-н Иван Петров", prose(1)]
