@@ -19,6 +19,7 @@ from armazem.operators.features import next_day
 from armazem.plans.analytical_slice import invoice_totals as _invoice_totals
 from armazem.plans.warehouse import Warehouse, loaded_warehouse
 from armazem.plans.warehouse_sql import WAREHOUSE_CTES as _W, key_date as _kd
+from armazem.session import work_root
 
 AS_OF = dt.date(2025, 1, 15)
 
@@ -92,6 +93,7 @@ def seller_monthly_performance(sales: DataFrame) -> DataFrame:
     higher ranges are added, so no task orders a whole month.  An invoice has
     one seller and one customer.
     """
+    work_root(sales.sparkSession)
     keys = ["ano", "mes", "id_dim_vendedor"]
     per_invoice = _sales_dated(sales).groupBy(*keys, "id_dim_cliente", "invoice").agg(F.sum("valor_venda_real").alias("revenue"))
     per_customer = per_invoice.groupBy(*keys, "id_dim_cliente").agg(F.sum("revenue").alias("revenue"), F.count("invoice").alias("invoices"))
@@ -99,7 +101,7 @@ def seller_monthly_performance(sales: DataFrame) -> DataFrame:
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         F.sum("invoices").cast("bigint").alias("invoices"),
         F.count("id_dim_cliente").alias("customers"),
-    )
+    ).checkpoint()  # read three times below
     edges = per.select(F.percentile_approx("revenue", [i / 100 for i in range(1, 100)], 10000)).scalar()
     place = F.when(F.col("revenue").isNull(), -1).otherwise(F.array_position(F.sort_array(F.array_append(edges, F.col("revenue"))), F.col("revenue")))
     ranged = per.withColumn("__range", place)
