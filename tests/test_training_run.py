@@ -7,7 +7,7 @@ from armazem.operators import evaluation, models
 from armazem.operators.features import LABEL, repurchase_labels
 from armazem.plans import modelling
 from armazem.plans.analytical_slice import exported_slice, read_slice
-from armazem.plans.training import ModelSettings, _bounded, score_latest, train_repurchase_models
+from armazem.plans.training import ModelSettings, TrainingRun, _bounded, evaluate_saved, fit_and_save, score_latest, train_repurchase_models
 from armazem.session import new_run_folder
 
 
@@ -55,3 +55,14 @@ def test_samples_are_bounded_and_repeatable(spark):
     rows = spark.read.parquet(path)
     assert _bounded(rows, 5_000, 1).count() == _bounded(rows, 5_000, 1).count() == pytest.approx(5_000, rel=0.1)
     assert _bounded(rows, 20_000, 1).count() == 20_000
+
+
+def test_fits_use_every_core_and_scores_are_stored(spark, run, monkeypatch):
+    train, seen, fit = run.split_part("train").coalesce(1), [], models.fit
+    monkeypatch.setattr(models, "fit", lambda rows, *args: seen.append(rows.rdd.glom().map(len).collect()) or fit(rows, *args))
+    own = TrainingRun(spark, new_run_folder(spark, "spread"))
+    fit_and_save(own, train, ["logistic_regression"], ModelSettings(lr_max_iter=2))
+    assert len(seen[0]) == spark.sparkContext.defaultParallelism and max(seen[0]) - min(seen[0]) <= len(seen[0])
+    test = run.split_part("test")
+    assert evaluate_saved(own, "logistic_regression", test)[0] == "logistic_regression"
+    assert own.store.read("TestScores_logistic_regression").count() == test.count()
