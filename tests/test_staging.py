@@ -1,5 +1,6 @@
 import datetime as dt
 import decimal
+from pathlib import Path
 
 import pytest
 
@@ -31,3 +32,9 @@ def test_csv_staging_round_trips_every_value(spark):
 def test_missing_staging_folder_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, new_run_folder(spark, "absent"), DDL)
+
+
+def test_staged_csv_files_are_compressed(spark):
+    folder = write_csv(spark.range(1000).selectExpr("id", "'the same text' AS t"), new_run_folder(spark, "csv-size"))
+    files = [path.name for path in Path(folder).glob("part-*")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
