@@ -174,9 +174,11 @@ def foreign_key_violations(wh: Warehouse) -> DataFrame:
     rows = _checked_rows(wh)
     parts = []
     for table, col, ref in FOREIGN_KEYS:
-        missing = checks.missing_references(rows[table], col, rows[ref], WAREHOUSE[ref].key[0])
+        # Each value is looked up once, however many rows have it.
+        values = rows[table].groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+        missing = checks.missing_references(values, col, rows[ref], WAREHOUSE[ref].key[0])
         parts.append(
-            missing.agg(F.count(F.lit(1)).alias("violations")).select(
+            missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations")).select(
                 F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.lit(ref).alias("referenced_table"), "violations"
             )
         )

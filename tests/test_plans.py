@@ -1,7 +1,7 @@
 """Physical plans keep to the shapes the jobs are designed for."""
 
 from armazem.operators.features import repurchase_labels
-from armazem.plans import analytical_slice, facts, modelling, sales
+from armazem.plans import analytical_slice, facts, modelling, quality, sales
 from armazem.plans.warehouse import loaded_warehouse
 from armazem.sources.extracts import Extracts
 
@@ -50,3 +50,14 @@ def test_binned_auc_is_within_tolerance_of_exact(spark, small_dir):
     for f in exact:
         assert exact[f][0] == binned[f][0]
         assert abs(exact[f][1] - binned[f][1]) <= 0.005
+
+
+def test_references_are_looked_up_once_for_each_value(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large dimensions
+    try:
+        plan = quality.run_foreign_key_violations(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    inputs = [plan[i + 1] for i, line in enumerate(plan) if "Join LeftAnti" in line]
+    assert len(inputs) == 16 and all("Aggregate" in line for line in inputs)
