@@ -1,5 +1,7 @@
 """A whole training run with quickly fitted models: metrics, winner, importances, scores and reloading."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +68,11 @@ def test_fits_use_every_core_and_scores_are_stored(spark, run, monkeypatch):
     test = run.split_part("test")
     assert evaluate_saved(own, "logistic_regression", test)[0] == "logistic_regression"
     assert own.store.read("TestScores_logistic_regression").count() == test.count()
+
+
+def test_models_are_fitted_side_by_side(spark, run, monkeypatch):
+    both, fit = Barrier(2, timeout=60), models.fit
+    monkeypatch.setattr(models, "fit", lambda *args: both.wait() in (0, 1) and fit(*args))
+    own = TrainingRun(spark, new_run_folder(spark, "side-by-side"))
+    names = ["gradient_boosting", "logistic_regression"]
+    assert fit_and_save(own, run.split_part("train"), names, ModelSettings(lr_max_iter=2, gbt_stages=1)) == names == list(own.fitted)
