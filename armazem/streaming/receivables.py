@@ -43,7 +43,7 @@ class ReceivablesStream:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if already_applied(self.store, TABLE, batch_id):
             return
-        matched = facts.receivable_rows(batch, self.src.parcela, self.src.nota_fiscal)
+        matched = facts.receivable_rows(batch, self.src.parcela, self.src.nota_fiscal, few=True)
         prepared = facts.prepare_receivables(
             matched, self.dims.keys("DimSituacaoTitulo"), self.dims.keys("DimFormaPagamento"), self.dims.keys("DimCliente"),
             self.dims.start, self.dims.end,

@@ -61,3 +61,19 @@ def test_references_are_looked_up_once_for_each_value(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     inputs = [plan[i + 1] for i, line in enumerate(plan) if "Join LeftAnti" in line]
     assert len(inputs) == 16 and all("Aggregate" in line for line in inputs)
+
+
+def test_fact_rows_are_shuffled_before_they_grow_wide(spark, small_dir):
+    wh, src = loaded_warehouse(spark, small_dir), Extracts(spark, small_dir)
+    keys = [wh.keys(name) for name in ("DimProduto", "DimCliente", "DimVendedor", "DimFormaPagamento")]
+    matched = facts.receivable_rows(src.conta_receber, src.parcela, src.nota_fiscal)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large dimensions
+    try:
+        plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (facts.prepare_sales(src.nota_fiscal, src.item_nota_fiscal, *keys), matched)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    last = [next(line for line in plan.splitlines() if "Join" in line) for plan in plans]
+    assert "item_nf" in last[0] and "id_parcela" in last[1]
+    few = facts.receivable_rows(src.conta_receber, src.parcela, src.nota_fiscal, few=True).select(*matched.columns)
+    assert matched.count() == few.count() > 0 and matched.exceptAll(few).isEmpty()
