@@ -1,11 +1,12 @@
 import datetime as dt
 import decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from armazem.operators.checks import LoadError
-from armazem.plans.loads import sales_line_rejects
+from armazem.plans.loads import sales_line_rejects, stale_rows
 from armazem.plans.warehouse import fresh_warehouse
 from armazem.sources.extracts import Extracts
 from armazem.specs import LOAD_ORDER
@@ -101,6 +102,35 @@ def test_receivable_dates_and_latest_accepted_version(spark):
     assert (rows[502].valor_atual, rows[502].id_dim_tempo_recebimento) == (decimal.Decimal("2.00"), 20240302)
 
 
+def test_receivables_are_checked_while_they_are_written(spark):
+    t = base_tables()
+    t["parcela"] = [(50, 1, 1, decimal.Decimal("5.00"))]
+    t["conta_receber"] = [(500, 50, 2, 1, None, None, D(2024, 2, 1), None, D(2024, 1, 1))]
+    wh = load(spark, t)
+    staged = {path.name.rpartition("-")[0] for path in Path(wh.root, "staging").glob("FatoContasAReceber*")}
+    assert staged == {"FatoContasAReceber_raw", "FatoContasAReceber_transformed"}  # the current versions are written once, as the table
+    before = wh.table("FatoContasAReceber").collect()
+    t["conta_receber"] = [(500, 50, 2, 99, None, None, D(2024, 2, 1), None, D(2024, 1, 2))]
+    with pytest.raises(LoadError, match="id_dim_forma_pagamento resolved: 1"):
+        wh.load_fact_receivables(Extracts(spark, write_snapshot(spark, t)))
+    assert wh.table("FatoContasAReceber").collect() == before
+
+
+def test_stored_rows_tell_whether_the_last_load_brought_them(spark):
+    t = base_tables()
+    t["item_nota_fiscal"] = [(10, 1, 100, 2, None, None), (11, 1, 100, 1, None, None)]
+    wh, both = load(spark, t), Extracts(spark, write_snapshot(spark, t))
+    one = both.item_nota_fiscal.filter("id = 10")
+    assert wh.kept("FatoVenda").count() == 0
+    for _ in range(2):
+        wh.load_fact_sales(both, lines=one)
+        assert [r.chave_negocio for r in wh.kept("FatoVenda").collect()] == ["1_11"]
+    assert [(r.row_key, r.reason) for r in stale_rows(wh).filter("table_name = 'FatoVenda'").collect()] == [("1_11", "absent")]
+    assert wh.changed_since("FatoVenda", 1).count() == 0
+    wh.load_fact_sales(both)
+    assert wh.kept("FatoVenda").count() == 0 and wh.report("FatoVenda").changes["unchanged"] == 2
+
+
 def test_empty_payables_fail_and_empty_receivables_skip(spark):
     t = base_tables()
     t["conta_pagar"] = []
