@@ -77,3 +77,10 @@ def test_fact_rows_are_shuffled_before_they_grow_wide(spark, small_dir):
     assert "item_nf" in last[0] and "id_parcela" in last[1]
     few = facts.receivable_rows(src.conta_receber, src.parcela, src.nota_fiscal, few=True).select(*matched.columns)
     assert matched.count() == few.count() > 0 and matched.exceptAll(few).isEmpty()
+
+
+def test_the_slice_names_customers_before_receivables_multiply_the_rows(spark, small_dir):
+    plan = analytical_slice.build_slice(loaded_warehouse(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [line for line in plan if "Join LeftOuter" in line]
+    order = [next(i for i, line in enumerate(joins) if name in line) for name in ("r_numero_nf", "__id_dim_cliente_r")]
+    assert order == sorted(order)  # the outermost join comes first
